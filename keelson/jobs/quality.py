@@ -261,3 +261,122 @@ def score_trends_job(spark: SparkSession, root: str) -> DataFrame:
 
 def score_trend_pivot_job(spark: SparkSession, root: str) -> DataFrame:
     return history.score_trend_pivot(_history(spark, root), MONITORED)
+
+
+# ------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the history queries, over check_results.
+
+LATEST_RUN_SQL = """
+SELECT run_id, run_ts FROM check_results ORDER BY run_ts DESC, run_id DESC LIMIT 1
+"""
+
+NORMALIZE_RESULTS_SQL = """
+SELECT run_id, run_ts, table_name, column_name, check_name, passed,
+       least(1.0, greatest(0.0, score)) + 0.0 AS score,
+       CASE WHEN severity IN ('info', 'warning', 'critical') THEN severity ELSE 'warning' END AS severity,
+       detail, table_score
+FROM check_results
+"""
+
+RUN_RESULTS_SQL = f"""
+SELECT * FROM check_results WHERE run_id = (SELECT run_id FROM ({LATEST_RUN_SQL}))
+ORDER BY table_name, check_name, column_name
+"""
+
+FAILING_CHECKS_SQL = f"""
+SELECT table_name, column_name, check_name, severity, score, detail FROM check_results
+WHERE run_id = (SELECT run_id FROM ({LATEST_RUN_SQL})) AND NOT passed
+"""
+
+RUN_SCORES_SQL = f"""
+SELECT DISTINCT table_name, table_score, run_ts FROM check_results
+WHERE run_id = (SELECT run_id FROM ({LATEST_RUN_SQL}))
+"""
+
+SCORE_TRENDS_SQL = """
+SELECT run_id, run_ts, table_name, max(table_score) AS table_score FROM check_results
+GROUP BY run_id, run_ts, table_name ORDER BY run_ts
+"""
+
+SCORE_TREND_PIVOT_SQL = """
+SELECT run_ts,
+       max(table_score) FILTER (WHERE table_name = 'orders_clean') AS orders_clean,
+       max(table_score) FILTER (WHERE table_name = 'orders_drifted') AS orders_drifted
+FROM check_results GROUP BY run_ts
+"""
+
+
+# Reference SQL for the drift jobs. The quantile probabilities are written out
+# as the doubles k * 0.1, which is what the jobs use.
+
+_QS = ", ".join(repr(q) for q in drift.quantile_probabilities(10))
+
+_SAMPLES_SQL = """
+b AS (SELECT CAST(amount AS DOUBLE) + 0.0 AS x FROM orders_clean WHERE amount IS NOT NULL AND NOT isnan(amount)),
+c AS (SELECT CAST(amount AS DOUBLE) + 0.0 AS x FROM orders_drifted WHERE amount IS NOT NULL AND NOT isnan(amount))
+"""
+
+_EDGES_SQL = f"""
+raw_edges AS (SELECT list_sort(list_distinct(quantile_cont(x, [{_QS}]))) AS e FROM b),
+edges AS (
+  SELECT CASE WHEN len(e) < 2 THEN ['-inf'::DOUBLE, 'inf'::DOUBLE]
+              ELSE list_concat(['-inf'::DOUBLE], e[2:len(e) - 1], ['inf'::DOUBLE]) END AS e
+  FROM raw_edges)
+"""
+
+EMPIRICAL_CDF_SQL = f"""
+WITH {_SAMPLES_SQL}, v AS (SELECT x, count(*) AS n FROM b GROUP BY x)
+SELECT x AS value, sum(n) OVER (ORDER BY x) / sum(n) OVER () AS cdf FROM v
+"""
+
+DRIFT_BINS_SQL = f"""
+WITH {_SAMPLES_SQL}, {_EDGES_SQL},
+bins AS (SELECT i - 1 AS bin, e[i] AS lower, e[i + 1] AS upper FROM edges, range(1, len(e)) t(i))
+SELECT CAST(bin AS INTEGER) AS bin, lower, upper,
+       (SELECT count(*) FROM b WHERE b.x >= lower AND b.x < upper) AS expected,
+       (SELECT count(*) FROM c WHERE c.x >= lower AND c.x < upper) AS actual
+FROM bins
+"""
+
+PSI_SQL = f"""
+WITH {_SAMPLES_SQL}, d AS ({DRIFT_BINS_SQL.replace('WITH ' + _SAMPLES_SQL + ',', 'WITH', 1)}),
+t AS (SELECT sum(expected) AS ne, sum(actual) AS na FROM d)
+SELECT CASE WHEN (SELECT ne FROM t) = 0 OR (SELECT na FROM t) = 0 THEN 0.0 ELSE
+  sum((greatest(actual / (SELECT na FROM t), 1e-6) - greatest(expected / (SELECT ne FROM t), 1e-6))
+      * ln(greatest(actual / (SELECT na FROM t), 1e-6) / greatest(expected / (SELECT ne FROM t), 1e-6))) END AS psi
+FROM d
+"""
+
+KS_STATISTIC_SQL = f"""
+WITH {_SAMPLES_SQL},
+u AS (SELECT x, 1 AS wb, 0 AS wc FROM b UNION ALL SELECT x, 0, 1 FROM c),
+cum AS (SELECT x, sum(wb) OVER w / (SELECT count(*) FROM b) AS fb, sum(wc) OVER w / (SELECT count(*) FROM c) AS fc
+        FROM u WINDOW w AS (ORDER BY x RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT CASE WHEN (SELECT count(*) FROM b) = 0 OR (SELECT count(*) FROM c) = 0 THEN 0.0
+            ELSE max(abs(fb - fc)) END AS ks FROM cum
+"""
+
+DAILY_AMOUNT_DRIFT_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, CAST(order_ts AS DATE) AS d, CAST(amount AS DOUBLE) + 0.0 AS x
+           FROM shop_orders WHERE amount IS NOT NULL),
+b AS (SELECT x FROM o WHERE d BETWEEN DATE '2026-03-01' AND DATE '2026-03-07'),
+c AS (SELECT d, x FROM o WHERE d > DATE '2026-03-07'),
+{_EDGES_SQL},
+bins AS (SELECT i - 1 AS bin, e[i] AS lower, e[i + 1] AS upper FROM edges, range(1, len(e)) t(i)),
+days AS (SELECT d, count(*) AS n FROM c GROUP BY d),
+exp AS (SELECT bin, lower, upper, (SELECT count(*) FROM b WHERE b.x >= lower AND b.x < upper) AS n FROM bins),
+act AS (SELECT days.d, bins.bin, (SELECT count(*) FROM c WHERE c.d = days.d AND c.x >= bins.lower AND c.x < bins.upper) AS n
+        FROM days CROSS JOIN bins),
+psi AS (
+  SELECT act.d, sum((greatest(act.n / days.n, 1e-6) - greatest(exp.n / (SELECT count(*) FROM b), 1e-6))
+                    * ln(greatest(act.n / days.n, 1e-6) / greatest(exp.n / (SELECT count(*) FROM b), 1e-6))) AS psi
+  FROM act JOIN exp USING (bin) JOIN days USING (d) GROUP BY act.d),
+u AS (SELECT days.d, b.x, 1 AS wb, 0 AS wc FROM days CROSS JOIN b UNION ALL SELECT d, x, 0, 1 FROM c),
+cum AS (SELECT d, sum(wb) OVER w / (SELECT count(*) FROM b) AS fb,
+               sum(wc) OVER w / max(days.n) OVER (PARTITION BY d) AS fc
+        FROM u JOIN days USING (d)
+        WINDOW w AS (PARTITION BY d ORDER BY x RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+ks AS (SELECT d, max(abs(fb - fc)) AS ks FROM cum GROUP BY d)
+SELECT days.d AS date, days.n AS n_current, psi.psi, ks.ks, psi.psi <= 0.2 AS passed
+FROM days JOIN psi USING (d) JOIN ks USING (d)
+"""

@@ -136,3 +136,130 @@ def stream_health_job(spark: SparkSession, root: str) -> DataFrame:
                        F.col("n_alerts").cast("bigint").alias("n_alerts"),
                        (F.col("n_metric_rows") > 0).alias("metrics_ok"),
                        (F.col("n_alerts") > 0).alias("alerts_ok"))
+
+
+# ------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over event_messages and threshold_rules.
+# Times are handled as epoch microseconds, so no session time zone is involved.
+
+DECODED_MESSAGES_SQL = r"""
+SELECT msg_offset, payload, reason, event_id, user_id, session_id, event_type, micros
+FROM (
+  SELECT *,
+    CASE WHEN NOT is_obj THEN 'not_json'
+         WHEN et_kind IS NULL OR et_kind <> 'VARCHAR' OR ts_kind IS NULL OR ts_kind = 'NULL' THEN 'missing_field'
+         WHEN micros IS NULL THEN 'bad_timestamp' END AS reason
+  FROM (
+    SELECT *,
+      CASE WHEN ts_kind IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+             THEN CAST(round(TRY_CAST(json_extract(payload, '$.event_ts')::VARCHAR AS DECIMAL(38,9)) * 1000000) AS BIGINT)
+           WHEN ts_kind = 'VARCHAR' AND iso_local IS NOT NULL
+             THEN epoch_us(TRY_CAST(replace(iso_local, 'T', ' ') AS TIMESTAMP))
+                  - CASE WHEN iso_zone IN ('', 'Z') THEN 0
+                         ELSE (CASE WHEN left(iso_zone, 1) = '-' THEN -1 ELSE 1 END)
+                              * (CAST(substr(iso_zone, 2, 2) AS BIGINT) * 3600
+                                 + CAST(substr(iso_zone, 5, 2) AS BIGINT) * 60) * 1000000 END
+      END AS micros
+    FROM (
+      SELECT *,
+        CASE WHEN regexp_matches(ts_text, '^\s*\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\s*$')
+             THEN regexp_extract(ts_text, '(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?)', 1) END AS iso_local,
+        regexp_extract(ts_text, '(Z|[+-]\d{2}:\d{2})\s*$', 1) AS iso_zone
+      FROM (
+        SELECT msg_offset, payload, is_obj,
+          CASE WHEN is_obj THEN json_type(payload, '$.event_type') END AS et_kind,
+          CASE WHEN is_obj THEN json_type(payload, '$.event_ts') END AS ts_kind,
+          CASE WHEN is_obj AND json_type(payload, '$.event_ts') = 'VARCHAR'
+               THEN json_extract_string(payload, '$.event_ts') END AS ts_text,
+          CASE WHEN is_obj THEN json_extract_string(payload, '$.event_id') END AS event_id,
+          CASE WHEN is_obj THEN json_extract_string(payload, '$.user_id') END AS user_id,
+          CASE WHEN is_obj THEN json_extract_string(payload, '$.session_id') END AS session_id,
+          CASE WHEN is_obj AND json_type(payload, '$.event_type') = 'VARCHAR'
+               THEN json_extract_string(payload, '$.event_type') END AS event_type
+        FROM (
+          SELECT msg_offset, payload,
+            coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS is_obj
+          FROM event_messages)))))
+"""
+
+DECODE_EVENTS_SQL = f"""
+SELECT msg_offset, event_id, user_id, session_id, event_type, make_timestamp(micros) AS event_time
+FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NULL
+"""
+
+REJECTED_MESSAGES_SQL = f"""
+SELECT msg_offset, payload, reason FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NOT NULL
+"""
+
+
+def window_metrics_sql(width_seconds: int) -> str:
+    """Reference SQL for the long-form metrics over windows of ``width_seconds``."""
+    return f"""
+WITH ev AS (SELECT * FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NULL),
+agg AS (
+  SELECT CAST(floor(micros / {width_seconds * 1_000_000}.0) AS BIGINT) * {width_seconds} AS ws,
+         count(*) AS total,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+         count(*) FILTER (WHERE event_type = 'page_view') AS page_views
+  FROM ev GROUP BY 1)
+SELECT CAST(ws AS DOUBLE) AS window_start, CAST(ws + {width_seconds} AS DOUBLE) AS window_end,
+       'events_per_minute' AS metric, total / {width_seconds / 60.0} AS value FROM agg
+UNION ALL
+SELECT CAST(ws AS DOUBLE), CAST(ws + {width_seconds} AS DOUBLE), 'conversion_rate',
+       CASE WHEN page_views = 0 THEN 0.0 ELSE purchases / page_views END FROM agg
+"""
+
+
+WINDOW_METRICS_SQL = window_metrics_sql(60)
+HOURLY_WINDOW_METRICS_SQL = window_metrics_sql(3600)
+
+TUMBLING_WINDOWS_SQL = f"""
+WITH ev AS (SELECT * FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NULL),
+tc AS (SELECT CAST(floor(micros / 60000000.0) AS BIGINT) * 60 AS ws, event_type, count(*) AS n
+       FROM ev GROUP BY 1, 2),
+known(t) AS (VALUES ('page_view'), ('session_start'), ('add_to_cart'), ('purchase')),
+filled AS (
+  SELECT ws, event_type, n FROM tc
+  UNION ALL
+  SELECT w.ws, k.t, 0 FROM (SELECT DISTINCT ws FROM tc) w CROSS JOIN known k
+  WHERE NOT EXISTS (SELECT 1 FROM tc WHERE tc.ws = w.ws AND tc.event_type = k.t))
+SELECT CAST(ws AS DOUBLE) AS window_start, CAST(ws + 60 AS DOUBLE) AS window_end, sum(n) AS total,
+       map_from_entries(list(struct_pack(k := event_type, v := n))) AS counts
+FROM filled GROUP BY ws
+"""
+
+THRESHOLD_ALERTS_SQL = f"""
+WITH m AS ({WINDOW_METRICS_SQL})
+SELECT m.window_end AS ts, m.metric, m.value, r.threshold,
+       m.metric || '=' || printf('%.4f', m.value) || ' breached threshold ('
+       || CASE r.op WHEN 'gt' THEN '>' WHEN 'ge' THEN '>=' WHEN 'lt' THEN '<' ELSE '<=' END
+       || ' ' || CAST(r.threshold AS VARCHAR) || ')' AS message
+FROM m JOIN threshold_rules r ON r.metric = m.metric
+WHERE CASE r.op WHEN 'gt' THEN m.value > r.threshold WHEN 'ge' THEN m.value >= r.threshold
+                WHEN 'lt' THEN m.value < r.threshold ELSE m.value <= r.threshold END
+"""
+
+RECENT_METRICS_SQL = f"""
+SELECT * FROM ({WINDOW_METRICS_SQL}) WHERE window_start >= {RECENT_CUTOFF}
+ORDER BY window_start DESC, metric
+"""
+
+METRIC_SERIES_SQL = f"""
+SELECT window_start, strftime(make_timestamp(CAST(window_start * 1000000 AS BIGINT)), '%H:%M:%S') AS label, value
+FROM ({WINDOW_METRICS_SQL}) WHERE metric = 'conversion_rate' ORDER BY window_start
+"""
+
+LATEST_METRIC_VALUES_SQL = f"""
+WITH m AS ({WINDOW_METRICS_SQL}),
+names(metric) AS (VALUES ('events_per_minute'), ('conversion_rate'), ('cart_rate'))
+SELECT n.metric, coalesce((SELECT arg_max(value, window_start) FROM m WHERE m.metric = n.metric), 0.0) AS value
+FROM names n
+"""
+
+LATEST_METRICS_SQL = f"""
+SELECT * FROM ({WINDOW_METRICS_SQL}) ORDER BY window_start DESC, metric LIMIT 500
+"""
+
+LATEST_ALERTS_SQL = f"""
+SELECT * FROM ({THRESHOLD_ALERTS_SQL}) ORDER BY ts DESC, metric LIMIT 100
+"""

@@ -147,3 +147,182 @@ def encode_events_job(spark: SparkSession, root: str, out_dir: str | None = None
     target = out_dir or fresh_dir(spark, "encoded_events")
     encode_events(read_table(spark, root, "web_events")).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select("key", F.col("value"))
+
+
+# ------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# their own names. Tests compare each job with its statement.
+
+STG_USERS_SQL = """
+SELECT user_id, signup_date, lower(trim(country, ' ')) AS country, lower(trim(plan, ' ')) AS plan
+FROM app_users
+"""
+
+STG_EVENTS_SQL = """
+SELECT event_id, user_id, lower(trim(event_type, ' ')) AS event_type, event_ts,
+       CAST(event_ts AS DATE) AS event_date, trim(session_id, ' ') AS session_id
+FROM web_events
+"""
+
+STG_ORDERS_SQL = """
+SELECT order_id, user_id, CAST(amount AS DECIMAL(12,2)) AS amount, order_ts,
+       CAST(order_ts AS DATE) AS order_date, lower(trim(status, ' ')) AS status
+FROM shop_orders
+"""
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT CAST(event_ts AS DATE) AS date, count(DISTINCT user_id) AS dau
+FROM web_events GROUP BY 1
+"""
+
+REVENUE_BY_DAY_SQL = """
+SELECT date, CAST(sum(amount) AS DECIMAL(14,2)) AS revenue, count(*) AS n_orders
+FROM (SELECT DISTINCT order_id, CAST(order_ts AS DATE) AS date, amount
+      FROM shop_orders WHERE lower(trim(status, ' ')) = 'completed')
+GROUP BY date
+"""
+
+USER_EVENT_ROLLUP_SQL = """
+SELECT user_id, count(DISTINCT event_id) AS n_events, min(event_ts) AS first_event_ts,
+       max(event_ts) AS last_event_ts
+FROM web_events WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+USER_ORDER_ROLLUP_SQL = """
+SELECT user_id, count(*) FILTER (WHERE st = 'completed') AS n_completed_orders,
+       CAST(coalesce(sum(amount) FILTER (WHERE st = 'completed'), 0) AS DECIMAL(14,2)) AS lifetime_revenue
+FROM (SELECT DISTINCT order_id, user_id, amount, lower(trim(status, ' ')) AS st
+      FROM shop_orders WHERE user_id IS NOT NULL)
+GROUP BY user_id
+"""
+
+DAY_SNAPSHOT_SQL = """
+WITH done AS (
+  SELECT DISTINCT order_id, amount FROM shop_orders
+  WHERE CAST(order_ts AS DATE) = DATE '2026-03-11' AND lower(trim(status, ' ')) = 'completed')
+SELECT DATE '2026-03-11' AS date,
+  (SELECT count(DISTINCT user_id) FROM web_events WHERE CAST(event_ts AS DATE) = DATE '2026-03-11') AS dau,
+  (SELECT CAST(coalesce(sum(amount), 0) AS DECIMAL(14,2)) FROM done) AS revenue,
+  (SELECT count(*) FROM done) AS n_orders,
+  (SELECT count(*) FROM app_users) AS n_users,
+  (SELECT count(*) FROM web_events) AS n_events,
+  (SELECT count(*) FROM shop_orders) AS n_orders_total
+"""
+
+TEST_NOT_NULL_SQL = """
+SELECT 'app_users' AS table_name, 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS n_null FROM app_users
+UNION ALL SELECT 'app_users', 'signup_date', count(*) FILTER (WHERE signup_date IS NULL) FROM app_users
+UNION ALL SELECT 'app_users', 'country', count(*) FILTER (WHERE country IS NULL) FROM app_users
+UNION ALL SELECT 'app_users', 'plan', count(*) FILTER (WHERE plan IS NULL) FROM app_users
+UNION ALL SELECT 'web_events', 'event_id', count(*) FILTER (WHERE event_id IS NULL) FROM web_events
+UNION ALL SELECT 'web_events', 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM web_events
+UNION ALL SELECT 'web_events', 'event_type', count(*) FILTER (WHERE event_type IS NULL) FROM web_events
+UNION ALL SELECT 'web_events', 'event_ts', count(*) FILTER (WHERE event_ts IS NULL) FROM web_events
+UNION ALL SELECT 'web_events', 'session_id', count(*) FILTER (WHERE session_id IS NULL) FROM web_events
+UNION ALL SELECT 'shop_orders', 'order_id', count(*) FILTER (WHERE order_id IS NULL) FROM shop_orders
+UNION ALL SELECT 'shop_orders', 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM shop_orders
+UNION ALL SELECT 'shop_orders', 'amount', count(*) FILTER (WHERE amount IS NULL) FROM shop_orders
+UNION ALL SELECT 'shop_orders', 'order_ts', count(*) FILTER (WHERE order_ts IS NULL) FROM shop_orders
+UNION ALL SELECT 'shop_orders', 'status', count(*) FILTER (WHERE status IS NULL) FROM shop_orders
+"""
+
+TEST_UNIQUE_SQL = """
+SELECT 'app_users' AS table_name, user_id AS key_value, count(*) AS n_rows
+FROM app_users WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1
+UNION ALL SELECT 'web_events', event_id, count(*) FROM web_events
+WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
+UNION ALL SELECT 'shop_orders', order_id, count(*) FROM shop_orders
+WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+"""
+
+TEST_ACCEPTED_VALUES_SQL = """
+SELECT 'raw' AS layer, 'plan' AS column_name, plan AS value, count(*) AS n_rows FROM app_users
+WHERE plan IS NOT NULL AND plan NOT IN ('free', 'pro', 'enterprise') GROUP BY plan
+UNION ALL SELECT 'staging', 'plan', lower(trim(plan, ' ')), count(*) FROM app_users
+WHERE plan IS NOT NULL AND lower(trim(plan, ' ')) NOT IN ('free', 'pro', 'enterprise') GROUP BY 3
+UNION ALL SELECT 'raw', 'event_type', event_type, count(*) FROM web_events
+WHERE event_type IS NOT NULL AND event_type NOT IN ('page_view', 'click', 'signup', 'purchase') GROUP BY event_type
+UNION ALL SELECT 'staging', 'event_type', lower(trim(event_type, ' ')), count(*) FROM web_events
+WHERE event_type IS NOT NULL AND lower(trim(event_type, ' ')) NOT IN ('page_view', 'click', 'signup', 'purchase') GROUP BY 3
+UNION ALL SELECT 'raw', 'status', status, count(*) FROM shop_orders
+WHERE status IS NOT NULL AND status NOT IN ('placed', 'completed', 'refunded') GROUP BY status
+UNION ALL SELECT 'staging', 'status', lower(trim(status, ' ')), count(*) FROM shop_orders
+WHERE status IS NOT NULL AND lower(trim(status, ' ')) NOT IN ('placed', 'completed', 'refunded') GROUP BY 3
+"""
+
+TEST_ACCEPTED_RANGE_SQL = f"""
+WITH dau AS ({DAILY_ACTIVE_USERS_SQL}), rev AS ({REVENUE_BY_DAY_SQL})
+SELECT 'dau' AS column_name, date, CAST(dau AS DECIMAL(22,2)) AS value FROM dau WHERE dau < 0
+UNION ALL SELECT 'revenue', date, CAST(revenue AS DECIMAL(22,2)) FROM rev WHERE revenue < 0
+UNION ALL SELECT 'n_orders', date, CAST(n_orders AS DECIMAL(22,2)) FROM rev WHERE n_orders < 0
+"""
+
+TEST_RELATIONSHIPS_SQL = """
+SELECT 'web_events' AS table_name, user_id, count(*) AS n_rows FROM web_events
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM app_users WHERE user_id IS NOT NULL)
+GROUP BY user_id
+UNION ALL SELECT 'shop_orders', user_id, count(*) FROM shop_orders
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM app_users WHERE user_id IS NOT NULL)
+GROUP BY user_id
+"""
+
+EVENTS_BEFORE_SIGNUP_SQL = """
+WITH s AS (SELECT user_id, min(signup_date) AS signup_date FROM app_users GROUP BY user_id),
+     ev AS (SELECT DISTINCT event_id, user_id, CAST(event_ts AS DATE) AS event_date FROM web_events)
+SELECT ev.event_id, ev.user_id, ev.event_date, s.signup_date
+FROM ev LEFT JOIN s ON ev.user_id = s.user_id
+WHERE s.signup_date IS NULL OR ev.event_date < s.signup_date
+"""
+
+ASSERT_DAU_SQL = f"""
+WITH expected(date, expected_dau) AS (VALUES (DATE '2026-03-11', 1000), (DATE '2026-04-15', 10)),
+     dau AS ({DAILY_ACTIVE_USERS_SQL})
+SELECT e.date, d.dau AS actual_dau, CAST(e.expected_dau AS BIGINT) AS expected_dau
+FROM expected e LEFT JOIN dau d ON d.date = e.date
+WHERE d.dau IS NULL OR d.dau <> e.expected_dau
+"""
+
+ASSERT_REVENUE_SQL = f"""
+WITH expected(date, expected_revenue, expected_n_orders) AS (
+       VALUES (DATE '2026-03-11', CAST(12345.67 AS DECIMAL(14,2)), 400),
+              (DATE '2026-04-15', CAST(0.00 AS DECIMAL(14,2)), 0)),
+     rev AS ({REVENUE_BY_DAY_SQL})
+SELECT e.date, r.revenue AS actual_revenue, e.expected_revenue, r.n_orders AS actual_n_orders,
+       CAST(e.expected_n_orders AS BIGINT) AS expected_n_orders
+FROM expected e LEFT JOIN rev r ON r.date = e.date
+WHERE r.n_orders IS NULL OR coalesce(abs(r.revenue - e.expected_revenue) > 0.01, true)
+   OR r.n_orders <> e.expected_n_orders
+"""
+
+CUSTOM_SQL_TEST_SQL = f"""
+WITH o AS ({STG_ORDERS_SQL}), r AS ({REVENUE_BY_DAY_SQL})
+SELECT o.order_id, o.user_id, o.amount, o.order_date, r.revenue AS day_revenue
+FROM o JOIN r ON r.date = o.order_date
+WHERE o.status = 'completed' AND o.amount < 0
+"""
+
+RAW_FULL_REFRESH_LOAD_SQL = """
+WITH p AS (
+  SELECT 'app_users' AS table_name, count(*) AS n_rows,
+         count(*) FILTER (WHERE user_id IS NULL OR signup_date IS NULL OR country IS NULL OR plan IS NULL) AS null_rows,
+         (SELECT count(*) FROM (SELECT user_id FROM app_users WHERE user_id IS NOT NULL
+                                GROUP BY user_id HAVING count(*) > 1)) AS duplicate_keys
+  FROM app_users
+  UNION ALL
+  SELECT 'web_events', count(*),
+         count(*) FILTER (WHERE event_id IS NULL OR user_id IS NULL OR event_type IS NULL OR event_ts IS NULL
+                          OR session_id IS NULL),
+         (SELECT count(*) FROM (SELECT event_id FROM web_events WHERE event_id IS NOT NULL
+                                GROUP BY event_id HAVING count(*) > 1))
+  FROM web_events
+  UNION ALL
+  SELECT 'shop_orders', count(*),
+         count(*) FILTER (WHERE order_id IS NULL OR user_id IS NULL OR amount IS NULL OR order_ts IS NULL
+                          OR status IS NULL),
+         (SELECT count(*) FROM (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL
+                                GROUP BY order_id HAVING count(*) > 1))
+  FROM shop_orders)
+SELECT table_name, n_rows, null_rows, duplicate_keys,
+       bool_and(null_rows = 0 AND duplicate_keys = 0) OVER () AS loaded
+FROM p
+"""
