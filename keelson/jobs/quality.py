@@ -48,9 +48,9 @@ def _baselines(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def _single_check(spark: SparkSession, root: str, checks, extra=()) -> DataFrame:
     tables = _tables(spark, root)
-    out = None
+    out, cache = None, {}
     for name in MONITORED:
-        part = run_expectation(tables[name], orders_expectation(name, checks), NOW, _baselines(tables))
+        part = run_expectation(tables[name], orders_expectation(name, checks), NOW, _baselines(tables), cache)
         out = part if out is None else out.unionByName(part)
     return out.select(*SUITE_COLUMNS[:6], *extra, "detail")
 
@@ -85,9 +85,9 @@ def expectation_suite_job(spark: SparkSession, root: str, table: str = "orders_d
 
 def _all_results(spark: SparkSession, root: str) -> DataFrame:
     tables = _tables(spark, root)
-    out = None
+    out, cache = None, {}
     for name in MONITORED:
-        part = run_expectation(tables[name], orders_expectation(name), NOW, _baselines(tables))
+        part = run_expectation(tables[name], orders_expectation(name), NOW, _baselines(tables), cache)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -140,9 +140,9 @@ def custom_check_job(spark: SparkSession, root: str) -> DataFrame:
                                                   "completed", "refunded", "pending"],
                                        "threshold": 0.99, "severity": "info"}]
     tables = _tables(spark, root)
-    out = None
+    out, cache = None, {}
     for name in MONITORED:
-        part = run_expectation(tables[name], orders_expectation(name, checks), NOW, _baselines(tables))
+        part = run_expectation(tables[name], orders_expectation(name, checks), NOW, _baselines(tables), cache)
         out = part if out is None else out.unionByName(part)
     return scored_results(out, MONITORED).select("ordinal", *SUITE_COLUMNS, "table_score")
 

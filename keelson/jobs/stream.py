@@ -14,7 +14,7 @@ from keelson.jobs.common import fresh_dir
 from keelson.operators import dashboards, windows
 from keelson.operators.alerts import load_rules, threshold_alerts
 from keelson.operators.lateness import too_late_events
-from keelson.sources.messages import decode_messages
+from keelson.sources.messages import decode_messages, spread_for_parsing
 from keelson.sources.replay import ReplaySource
 from keelson.sources.tables import read_table
 from keelson.streaming.metrics_job import MetricStreamJob, StreamLayout
@@ -25,20 +25,38 @@ TILE_METRICS = ("events_per_minute", "conversion_rate", "cart_rate")
 REPLAY_SLICES = 8
 
 
+def _messages(spark: SparkSession, root: str) -> DataFrame:
+    return spread_for_parsing(read_table(spark, root, "event_messages"))
+
+
 def _events(spark: SparkSession, root: str) -> DataFrame:
-    events, _ = decode_messages(read_table(spark, root, "event_messages"))
+    events, _ = decode_messages(_messages(spark, root))
     return events
 
 
 def decode_events_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Decoded events; rejected messages are written to a quarantine folder."""
-    events, rejected = decode_messages(read_table(spark, root, "event_messages"))
-    rejected.write.mode("overwrite").parquet(f"{out_dir or fresh_dir(spark, 'quarantine')}")
-    return events
+    """Decode every message in one pass that writes accepted events and the
+    quarantine of rejected messages side by side; returns the stored events."""
+    from keelson.sources.messages import EVENT_COLUMNS, classify_messages
+
+    target = out_dir or fresh_dir(spark, "decoded")
+    classified = classify_messages(_messages(spark, root))
+    accepted = F.col("_reason").isNull()
+    (classified.select("msg_offset", *EVENT_COLUMNS, "payload",
+                       F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+                       F.col("_reason").alias("reason"))
+     .write.mode("overwrite").partitionBy("outcome").parquet(target))
+    return (spark.read.parquet(f"{target}/outcome=accepted")
+            .select("msg_offset", *EVENT_COLUMNS))
+
+
+def quarantine_of(target: str, spark: SparkSession) -> DataFrame:
+    """Rejected messages written by :func:`decode_events_job`."""
+    return spark.read.parquet(f"{target}/outcome=rejected").select("msg_offset", "payload", "reason")
 
 
 def rejected_messages_job(spark: SparkSession, root: str) -> DataFrame:
-    _, rejected = decode_messages(read_table(spark, root, "event_messages"))
+    _, rejected = decode_messages(_messages(spark, root))
     return rejected
 
 
@@ -116,8 +134,7 @@ def stream_alerts_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_late_data_job(spark: SparkSession, root: str, width_seconds: int = 60,
                          horizon_windows: int = 30) -> DataFrame:
     """Accepted events beyond the lateness horizon, in arrival order terms."""
-    messages = read_table(spark, root, "event_messages")
-    events, _ = decode_messages(messages, keep=("msg_offset", "arrived_at"))
+    events, _ = decode_messages(_messages(spark, root), keep=("msg_offset", "arrived_at"))
     start = (F.unix_micros(F.col("window_ts")) / F.lit(1_000_000)).cast("double")
     keyed = windows.with_window(events, width_seconds).withColumn("window_start", start).drop("window_ts")
     return too_late_events(keyed, width_seconds, horizon_windows)

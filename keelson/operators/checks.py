@@ -57,6 +57,7 @@ class CheckContext:
     table: str
     now: str | None = None
     baselines: Mapping[str, DataFrame] = field(default_factory=dict)
+    cache: dict = field(default_factory=dict)
 
 
 CheckFn = Callable[[DataFrame, CheckSpec, CheckContext], CheckPlan]
@@ -277,7 +278,7 @@ def drift_check(df: DataFrame, spec: CheckSpec, ctx: CheckContext) -> CheckPlan:
     statistics. The baseline is a DataFrame: ``params['baseline']`` itself,
     or a name looked up in the context's baselines.
     """
-    from keelson.operators.drift import drift_stats, numeric_values
+    from keelson.operators.drift import baseline_bins, drift_stats, numeric_values
 
     col = spec.column
     spark = df.sparkSession
@@ -289,7 +290,10 @@ def drift_check(df: DataFrame, spec: CheckSpec, ctx: CheckContext) -> CheckPlan:
     threshold = float(spec.params.get("threshold", 0.2))
     baseline = resolve_baseline(spec, ctx, col)
     current = numeric_values(df, col)
-    stats = drift_stats(baseline, current, bins)
+    key = ("bins", _baseline_key(spec, col), bins)
+    if key[1] is not None and key not in ctx.cache:
+        ctx.cache[key] = baseline_bins(baseline, bins)
+    stats = drift_stats(baseline, current, bins, spec=ctx.cache.get(key))
     n_b = baseline.agg(F.count(F.lit(1)).alias("n_baseline"))
     from keelson.functions.rows import combine_single_rows
     row = combine_single_rows(stats, n_b)
@@ -306,6 +310,14 @@ def drift_check(df: DataFrame, spec: CheckSpec, ctx: CheckContext) -> CheckPlan:
     return CheckPlan(frame=frame)
 
 
+def _baseline_key(spec: CheckSpec, column: str):
+    """A key naming the same baseline across checks of one run, or None."""
+    source = spec.params.get("baseline_table")
+    if isinstance(source, str) and not spec.params.get("baseline"):
+        return (source, spec.params.get("baseline_column", column))
+    return None
+
+
 def resolve_baseline(spec: CheckSpec, ctx: CheckContext, column: str) -> DataFrame:
     """The baseline sample as a one-column ``x`` DataFrame of doubles.
 

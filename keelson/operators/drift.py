@@ -24,6 +24,14 @@ from keelson.functions.rows import combine_single_rows
 
 EPSILON = 1e-6
 DEFAULT_BUCKETS = 64
+VALUES_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
+
+
+def buckets_for(n_rows: int, per_bucket: int = VALUES_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> int:
+    """How many order-preserving buckets keep each running-total task near
+    ``per_bucket`` values: 1 (no bounds needed) for small inputs."""
+    return max(1, min(max_buckets, -(-int(n_rows) // per_bucket)))
 
 
 def numeric_values(df: DataFrame, column: str, out: str = "x", keep: Sequence[str] = ()) -> DataFrame:
@@ -34,11 +42,34 @@ def numeric_values(df: DataFrame, column: str, out: str = "x", keep: Sequence[st
             .where(F.col(out).isNotNull() & ~F.isnan(F.col(out))))
 
 
-def _bucket_of(value: Column, bounds: Sequence[float]) -> Column:
+def with_bucket(df: DataFrame, value: str, bounds: Sequence[float], out: str = "_bucket") -> DataFrame:
+    """Adds ``out``: the number of ``bounds`` (sorted) at most ``value``.
+
+    Spark ML's Bucketizer does a binary search in the JVM, so thousands of
+    bounds cost a dozen comparisons per row. ``value`` must not be NULL or NaN.
+    """
     if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.size(F.filter(arr, lambda e: e <= value))
+        return df.withColumn(out, F.lit(0))
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [-math.inf] + [float(b) for b in bounds] + [math.inf]
+    tmp = f"{out}_d"
+    cut = Bucketizer(splits=splits, inputCol=value, outputCol=tmp).transform(df)
+    return cut.withColumn(out, F.col(tmp).cast("int")).drop(tmp)
+
+
+def _bucket_of(value: Column, bounds: Sequence[float]) -> Column:
+    """Number of ``bounds`` (sorted, few) at most ``value``, as a balanced tree
+    of comparisons: about log2(len(bounds)) comparisons per row."""
+    bounds = [float(b) for b in bounds]
+
+    def pick(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(value < F.lit(bounds[mid - 1]), pick(lo, mid - 1)).otherwise(pick(mid, hi))
+
+    return pick(0, len(bounds))
 
 
 def bucket_bounds(df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS,
@@ -56,12 +87,21 @@ def running_totals(counts: DataFrame, value: str, weights: Sequence[str], by: Se
     """Exact running sums of ``weights`` in ``value`` order within each ``by`` group.
 
     ``counts`` holds one row per ``(by..., value)``. Adds ``<w>_le`` (sum over
-    rows with value at most this one) and ``<w>_total`` (group total).
+    rows with value at most this one) and ``<w>_total`` (group total). Without
+    bounds (inputs small enough for one task per group) the sums are a plain
+    running window.
     """
     by = list(by)
     if bounds is None:
         bounds = bucket_bounds(counts, value, buckets)
-    keyed = counts.withColumn("_bucket", _bucket_of(F.col(value), bounds))
+    if not bounds:
+        running = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = Window.partitionBy(*by)
+        return counts.select(
+            *counts.columns,
+            *[F.sum(w).over(running).alias(f"{w}_le") for w in weights],
+            *[F.sum(w).over(whole).alias(f"{w}_total") for w in weights])
+    keyed = with_bucket(counts, value, bounds)
     inside = Window.partitionBy(*by, "_bucket").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = keyed.select("*", *[F.sum(w).over(inside).alias(f"_loc_{w}") for w in weights])
@@ -82,7 +122,7 @@ def running_totals(counts: DataFrame, value: str, weights: Sequence[str], by: Se
 def empirical_cdf(values: DataFrame, x: str = "x") -> DataFrame:
     """``(value, cdf)``: share of values at most each distinct value."""
     counts = values.groupBy(x).agg(F.count(F.lit(1)).alias("n"))
-    cum = running_totals(counts, x, ["n"], bounds=bucket_bounds(values, x))
+    cum = running_totals(counts, x, ["n"], bounds=bucket_bounds(values, x, buckets_for(values.count())))
     return cum.select(F.col(x).alias("value"), (F.col("n_le") / F.col("n_total")).alias("cdf"))
 
 
@@ -112,20 +152,22 @@ def quantile_probabilities(bins: int) -> list[float]:
     return [k * step for k in range(bins)] + [1.0]
 
 
-def quantile_edges(baseline: DataFrame, bins: int = 10, x: str = "x") -> tuple[float, ...] | None:
+def quantile_edges(baseline: DataFrame, bins: int = 10, x: str = "x",
+                   bounds: Sequence[float] | None = None, n: int | None = None) -> tuple[float, ...] | None:
     """Linearly interpolated baseline quantiles at ``k / bins``, de-duplicated,
     with the outer edges opened to -inf and +inf. None for an empty baseline.
 
     The order statistics at ranks floor(h) and ceil(h), h = (n - 1) q, are
     read from exact running totals; only those few rows are collected.
     """
+    n = baseline.count() if n is None else n
+    if n == 0:
+        return None
     counts = baseline.groupBy(x).agg(F.count(F.lit(1)).alias("n"))
-    cum = running_totals(counts, x, ["n"], bounds=bucket_bounds(baseline, x))
+    if bounds is None:
+        bounds = bucket_bounds(baseline, x, buckets_for(n))
+    cum = running_totals(counts, x, ["n"], bounds=bounds)
     probs = quantile_probabilities(bins)
-    n_rows = cum.select("n_total").limit(1).collect()
-    if not n_rows:
-        return None
-    n = int(n_rows[0][0])
     hs = [(n - 1) * q for q in probs]
     ranks = sorted({math.floor(h) for h in hs} | {math.ceil(h) for h in hs})
     rank_arr = F.array(*[F.lit(r) for r in ranks])
@@ -156,9 +198,10 @@ def assign_bin(value: Column, inner_edges: Sequence[float]) -> Column:
     return _bucket_of(value, inner_edges).cast("int")
 
 
-def baseline_bins(baseline: DataFrame, bins: int = 10, x: str = "x") -> Bins | None:
+def baseline_bins(baseline: DataFrame, bins: int = 10, x: str = "x",
+                  bounds: Sequence[float] | None = None, n: int | None = None) -> Bins | None:
     """Edges and per-bin baseline counts (at most ``bins`` numbers)."""
-    edges = quantile_edges(baseline, bins, x)
+    edges = quantile_edges(baseline, bins, x, bounds, n)
     if edges is None:
         return None
     inner = edges[1:-1]
@@ -207,7 +250,7 @@ def psi_by_group(current: DataFrame, spec: Bins | None, by: Sequence[str] = (),
 
 
 def ks_by_group(current: DataFrame, baseline: DataFrame, by: Sequence[str] = (), x: str = "x",
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int = DEFAULT_BUCKETS, bounds: Sequence[float] | None = None) -> DataFrame:
     """``(by..., ks)``: the largest gap between the baseline CDF and each group's
     CDF over every value found in either sample.
 
@@ -221,7 +264,8 @@ def ks_by_group(current: DataFrame, baseline: DataFrame, by: Sequence[str] = (),
     cur_counts = current.groupBy(*by, x).agg(F.count(F.lit(1)).alias("cc"))
     all_values = (base_counts.unionByName(cur_counts.select(x, F.lit(0).cast("bigint").alias("cb")))
                   .groupBy(x).agg(F.sum("cb").alias("cb")))
-    bounds = bucket_bounds(all_values, x, buckets)
+    if bounds is None:
+        bounds = bucket_bounds(all_values, x, buckets_for(baseline.count() + current.count()))
     base_cum = running_totals(all_values, x, ["cb"], bounds=bounds)
     cur_cum = running_totals(cur_counts, x, ["cc"], by=by, bounds=bounds)
     j = cur_cum.join(base_cum, x)
@@ -248,17 +292,24 @@ def drift_bins(baseline: DataFrame, current: DataFrame, bins: int = 10, x: str =
 
 
 def drift_stats(baseline: DataFrame, current: DataFrame, bins: int = 10, by: Sequence[str] = (),
-                x: str = "x") -> DataFrame:
+                x: str = "x", spec: Bins | None = None) -> DataFrame:
     """``(by..., n_current, psi, ks)`` for each group of ``current`` with values.
 
-    When the baseline is empty, psi and ks are 0.0 for every group.
+    One set of bucket bounds, taken over both samples, serves the baseline
+    edges and the KS running totals. ``spec`` may carry baseline bins that
+    were already computed for the same baseline. When the baseline is empty,
+    psi and ks are 0.0 for every group.
     """
     by = list(by)
-    spec = baseline_bins(baseline, bins, x)
+    n_baseline = baseline.count()
+    both = baseline.select(x).unionByName(current.select(x))
+    bounds = bucket_bounds(both, x, buckets_for(n_baseline + current.count()))
+    if spec is None:
+        spec = baseline_bins(baseline, bins, x, bounds, n_baseline)
     psi = psi_by_group(current, spec, by, x)
     if spec is None:
         return psi.withColumn("ks", F.lit(0.0))
-    ks = ks_by_group(current, baseline, by, x)
+    ks = ks_by_group(current, baseline, by, x, bounds=bounds)
     if by:
         return psi.join(ks, by, "left").select(*by, "n_current", "psi", F.coalesce("ks", F.lit(0.0)).alias("ks"))
     return combine_single_rows(psi.select("n_current", "psi"), ks.select("ks"))

@@ -43,14 +43,15 @@ def _result_struct(ordinal: int, table: str, spec: CheckSpec, severity: str,
 
 
 def run_suite(df: DataFrame, table: str, checks: Sequence[CheckSpec], now: str | None = None,
-              baselines: Mapping[str, DataFrame] | None = None) -> DataFrame:
+              baselines: Mapping[str, DataFrame] | None = None, cache: dict | None = None) -> DataFrame:
     """One result row per check, in config order (``ordinal`` from 1).
 
     An unknown check type gives a failed result with score 0 and severity
     'warning' instead of an exception. Scores are clamped to [0, 1].
     """
     spark = df.sparkSession
-    ctx = CheckContext(table=table, now=now, baselines=dict(baselines or {}))
+    ctx = CheckContext(table=table, now=now, baselines=dict(baselines or {}),
+                       cache=cache if cache is not None else {})
     aggregates: list[Column] = []
     pending = []
     frames: list[DataFrame] = []
@@ -109,9 +110,12 @@ def expectation_checks(expectation: Mapping) -> list[CheckSpec]:
 
 
 def run_expectation(df: DataFrame, expectation: Mapping, now: str | None = None,
-                    baselines: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Run one expectation (a plain dict) against its table's DataFrame."""
-    return run_suite(df, expectation["table"], expectation_checks(expectation), now, baselines)
+                    baselines: Mapping[str, DataFrame] | None = None, cache: dict | None = None) -> DataFrame:
+    """Run one expectation (a plain dict) against its table's DataFrame.
+
+    Suites of one run may share ``cache``, so a baseline named by several
+    suites has its bins computed once."""
+    return run_suite(df, expectation["table"], expectation_checks(expectation), now, baselines, cache)
 
 
 def scored_results(results: DataFrame, tables: Sequence[str]) -> DataFrame:
@@ -145,8 +149,9 @@ def quality_run(suites: Sequence[tuple[DataFrame, Mapping]], run_id: str, run_ts
     ordered = sorted(suites, key=lambda pair: pair[1]["table"])
     tables = [exp["table"] for _, exp in ordered]
     results = None
+    cache: dict = {}
     for df, expectation in ordered:
-        part = run_expectation(df, expectation, now, baselines)
+        part = run_expectation(df, expectation, now, baselines, cache)
         results = part if results is None else results.unionByName(part)
     ts_col = F.timestamp_micros(F.lit(utc_micros(run_ts)))
     rows = scored_results(results, tables).select(

@@ -54,27 +54,46 @@ def _iso_micros(v: Column) -> Column:
 
 
 def classify_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
-    """Messages plus ``_reason`` (NULL when accepted) and the decoded event columns."""
-    j = F.from_json(F.col(payload), PAYLOAD_SCHEMA)
-    is_object = F.json_object_keys(F.col(payload)).isNotNull()
-    parsed = messages.select("*", is_object.alias("_is_object"), j.alias("_j"))
-    et, ts = F.col("_j.event_type"), F.col("_j.event_ts")
-    et_kind, ts_kind = _kind(et), _kind(ts)
-    micros = (F.when(_is_number(ts_kind), _number_micros(ts))
-              .when(ts_kind == "STRING", _iso_micros(ts)))
+    """Messages plus ``_reason`` (NULL when accepted) and the decoded event columns.
+
+    The payload is parsed once. The decoded columns are produced by a
+    generator over a one-element array, which keeps Catalyst from pushing a
+    later accepted/rejected filter below the parse and parsing again.
+    """
+    parsed = messages.select("*", F.from_json(F.col(payload), PAYLOAD_SCHEMA).alias("_j"))
+    kinds = parsed.select(
+        "*", F.json_object_keys(F.col(payload)).isNotNull().alias("_is_object"),
+        _kind(F.col("_j.event_type")).alias("_et_kind"), _kind(F.col("_j.event_ts")).alias("_ts_kind"))
+    ts, ts_kind, et_kind = F.col("_j.event_ts"), F.col("_ts_kind"), F.col("_et_kind")
+    timed = kinds.select("*", F.when(_is_number(ts_kind), _number_micros(ts))
+                         .when(ts_kind == "STRING", _iso_micros(ts)).alias("_micros"))
+    micros = F.col("_micros")
     reason = (F.when(~F.col("_is_object"), F.lit("not_json"))
               .when(et_kind.isNull() | (et_kind != "STRING") | ts_kind.isNull() | (ts_kind == "VOID"),
                     F.lit("missing_field"))
               .when(micros.isNull(), F.lit("bad_timestamp")))
-    return parsed.select(
-        *messages.columns,
+    decoded = F.struct(
         reason.alias("_reason"),
         F.col("_j.event_id").alias("event_id"),
         F.col("_j.user_id").alias("user_id"),
         F.col("_j.session_id").alias("session_id"),
-        F.try_variant_get(et, "$", "string").alias("event_type"),
+        F.try_variant_get(F.col("_j.event_type"), "$", "string").alias("event_type"),
         F.timestamp_micros(micros).alias("event_time"),
     )
+    return timed.select(*messages.columns, F.inline(F.array(decoded)))
+
+
+def spread_for_parsing(messages: DataFrame) -> DataFrame:
+    """Spread a batch source over all cores before CPU-heavy JSON parsing when
+    it arrives in fewer splits than the cluster has cores (a single large file,
+    say). Sources with enough splits, and streams, are returned unchanged, so
+    no shuffle is added where the scan is already parallel."""
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= cores:
+        return messages
+    return messages.repartition(cores)
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",),
