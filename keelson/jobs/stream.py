@@ -100,7 +100,8 @@ def latest_alerts_job(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ streaming
 
 def replay_stream(spark: SparkSession, root: str, out_dir: str | None = None, slices: int = REPLAY_SLICES,
-                  width_seconds: int = 60, horizon_windows: int = 30, with_rules: bool = True) -> MetricStreamJob:
+                  width_seconds: int = 60, horizon_windows: int = 30, with_rules: bool = True,
+                  outputs: tuple = ("metrics", "window_counts", "quarantine")) -> MetricStreamJob:
     """Replay ``event_messages`` through the streaming metric job in arrival
     order and stop it after the last slice (with a final flush). A replay
     triggers micro-batches back to back instead of every few seconds."""
@@ -111,7 +112,7 @@ def replay_stream(spark: SparkSession, root: str, out_dir: str | None = None, sl
     replay.publish_next()
     job = MetricStreamJob(spark, replay.stream(spark), StreamLayout(f"{base}/out"), rules,
                           width_seconds=width_seconds, horizon_windows=horizon_windows,
-                          trigger_seconds=0).start()
+                          trigger_seconds=0, outputs=outputs).start()
     job.process_available()
     while replay.publish_next():
         job.process_available()
@@ -120,15 +121,15 @@ def replay_stream(spark: SparkSession, root: str, out_dir: str | None = None, sl
 
 
 def stream_window_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return replay_stream(spark, root, with_rules=False).window_counts()
+    return replay_stream(spark, root, with_rules=False, outputs=("window_counts", "quarantine")).window_counts()
 
 
 def stream_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    return replay_stream(spark, root, with_rules=False).metrics()
+    return replay_stream(spark, root, with_rules=False, outputs=("metrics", "quarantine")).metrics()
 
 
 def stream_alerts_job(spark: SparkSession, root: str) -> DataFrame:
-    return replay_stream(spark, root).alerts()
+    return replay_stream(spark, root, outputs=("metrics", "quarantine")).alerts()
 
 
 def stream_late_data_job(spark: SparkSession, root: str, width_seconds: int = 60,
@@ -142,7 +143,7 @@ def stream_late_data_job(spark: SparkSession, root: str, width_seconds: int = 60
 
 def stream_health_job(spark: SparkSession, root: str) -> DataFrame:
     """Counts of final metric rows and of distinct alerts over them, with gates."""
-    job = replay_stream(spark, root, with_rules=False)
+    job = replay_stream(spark, root, with_rules=False, outputs=("metrics", "quarantine"))
     metric_rows = job.metrics()
     rules = load_rules(read_table(spark, root, "threshold_rules"))
     alerts = threshold_alerts(metric_rows, rules).select("ts", "metric").distinct()

@@ -83,6 +83,8 @@ class MetricStreamJob:
     horizon_windows: int = 30
     lookback_windows: int = 20
     trigger_seconds: int = 5
+    outputs: tuple = ("metrics", "window_counts", "quarantine")
+    state_partitions: int | None = 8
     queries: list = field(default_factory=list)
     dropped_by_watermark: dict = field(default_factory=dict)
 
@@ -95,6 +97,8 @@ class MetricStreamJob:
     def _on_metric_batch(self, aggs: DataFrame, batch_id: int) -> None:
         rows = metrics_from_aggregates(aggs, self.width_seconds).persist()
         try:
+            if rows.isEmpty():
+                return
             self.metric_table.write_batch(rows, batch_id)
             if self.rules:
                 newest = rows.agg(F.max("window_start")).collect()[0][0]
@@ -113,6 +117,8 @@ class MetricStreamJob:
     def _on_count_batch(self, counts: DataFrame, batch_id: int) -> None:
         rows = counts.select(*window_bounds(F.col("window_ts"), self.width_seconds), "event_type",
                              F.col("n").cast("bigint").alias("n"))
+        if rows.isEmpty():
+            return
         self.count_table.write_batch(rows.select("window_start", "event_type", "window_end", "n"), batch_id)
 
     # -- lifecycle ------------------------------------------------------------
@@ -134,17 +140,37 @@ class MetricStreamJob:
         if self.trigger_seconds < 0:
             raise ValueError("trigger_seconds must not be negative")
 
-        self.queries = [
-            trigger(aggs.writeStream.outputMode("update").foreachBatch(self._on_metric_batch)
-                    .option("checkpointLocation", self.layout.checkpoint("metrics"))).start(),
-            trigger(counts.writeStream.outputMode("update").foreachBatch(self._on_count_batch)
-                    .option("checkpointLocation", self.layout.checkpoint("window_counts"))).start(),
-            trigger(rejected.writeStream.outputMode("append").format("parquet")
-                    .option("path", self.layout.quarantine)
-                    .option("checkpointLocation", self.layout.checkpoint("quarantine"))).start(),
-        ]
+        writers = {
+            "metrics": lambda: aggs.writeStream.outputMode("update").foreachBatch(self._on_metric_batch)
+            .option("checkpointLocation", self.layout.checkpoint("metrics")),
+            "window_counts": lambda: counts.writeStream.outputMode("update").foreachBatch(self._on_count_batch)
+            .option("checkpointLocation", self.layout.checkpoint("window_counts")),
+            "quarantine": lambda: rejected.writeStream.outputMode("append").format("parquet")
+            .option("path", self.layout.quarantine)
+            .option("checkpointLocation", self.layout.checkpoint("quarantine")),
+        }
+        self.queries = [self._start_with_state_partitions(trigger(writers[name]())) for name in self.outputs]
         return self
 
+    def _start_with_state_partitions(self, writer):
+        """Start a query whose stateful operators use ``state_partitions``.
+
+        The window state is bounded by the lateness horizon (a few dozen
+        windows times the event types) whatever the input volume, and the
+        input to the state store is pre-aggregated per window, so a small
+        fixed partition count fits any scale. A restarted query keeps the
+        count recorded in its checkpoint.
+        """
+        if self.state_partitions is None:
+            return writer.start()
+        key = "spark.sql.shuffle.partitions"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(self.state_partitions))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(key, previous)
+
     def process_available(self) -> None:
         """Block until every query has consumed all data available now."""
         for q in self.queries:
