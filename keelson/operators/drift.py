@@ -35,11 +35,14 @@ def buckets_for(n_rows: int, per_bucket: int = VALUES_PER_BUCKET, max_buckets: i
 
 
 def numeric_values(df: DataFrame, column: str, out: str = "x", keep: Sequence[str] = ()) -> DataFrame:
-    """``column`` read as a double with NULL and NaN removed and -0.0 as 0.0."""
+    """``column`` read as a double with NULL and NaN removed and -0.0 as 0.0.
+
+    The NULL/NaN filter is applied to the column itself first, so for a
+    double column it reaches the Parquet scan as a pushed filter.
+    """
     v = F.col(column).try_cast("double")
-    v = F.when(v == 0, F.lit(0.0)).otherwise(v)
-    return (df.select(*keep, v.alias(out))
-            .where(F.col(out).isNotNull() & ~F.isnan(F.col(out))))
+    kept = df.where(v.isNotNull() & ~F.isnan(v))
+    return kept.select(*keep, F.when(v == 0, F.lit(0.0)).otherwise(v).alias(out))
 
 
 def with_bucket(df: DataFrame, value: str, bounds: Sequence[float], out: str = "_bucket") -> DataFrame:
@@ -313,3 +316,26 @@ def drift_stats(baseline: DataFrame, current: DataFrame, bins: int = 10, by: Seq
     if by:
         return psi.join(ks, by, "left").select(*by, "n_current", "psi", F.coalesce("ks", F.lit(0.0)).alias("ks"))
     return combine_single_rows(psi.select("n_current", "psi"), ks.select("ks"))
+
+
+def psi_from_counts(counts: DataFrame, expected: str = "expected", actual: str = "actual",
+                    by: Sequence[str] = ()) -> DataFrame:
+    """``(by..., psi)`` from a table of per-bin counts (one row per bin).
+
+    Counts become shares of their totals, each floored at 1e-6 without
+    renormalising; a bin empty on both sides adds 0. A side with a zero (or
+    NULL) total gives 0.0.
+    """
+    by = list(by)
+    totals = Window.partitionBy(*by)
+    shares = counts.select(
+        *by,
+        F.try_divide(F.col(expected).cast("double"), F.sum(expected).over(totals)).alias("_e"),
+        F.try_divide(F.col(actual).cast("double"), F.sum(actual).over(totals)).alias("_a"),
+        (F.sum(expected).over(totals) > 0).alias("_e_ok"),
+        (F.sum(actual).over(totals) > 0).alias("_a_ok"))
+    e = F.greatest(F.col("_e"), F.lit(EPSILON))
+    a = F.greatest(F.col("_a"), F.lit(EPSILON))
+    return shares.groupBy(*by).agg(
+        F.when(F.bool_and("_e_ok") & F.bool_and("_a_ok"), F.sum((a - e) * F.log(a / e)))
+        .otherwise(F.lit(0.0)).alias("psi"))

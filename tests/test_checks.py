@@ -183,3 +183,15 @@ def test_suite_results_never_collect_rows(spark, sf001):
     df = spark.read.parquet(f"{sf001}/orders_clean.parquet")
     out = run_expectation(df, {"table": "orders_clean", "checks": [{"type": "null_check", "column": "amount"}]}, NOW)
     assert out.where(F.col("passed")).count() == 1
+
+
+def test_psi_from_counts(spark):
+    from keelson.operators.drift import psi_from_counts
+
+    same = spark.createDataFrame([(i, 10, 10) for i in range(4)], "bin int, expected long, actual long")
+    assert psi_from_counts(same).first().psi == 0.0
+    flipped = spark.createDataFrame([(0, 40, 10), (1, 30, 20), (2, 20, 30), (3, 10, 40)],
+                                    "bin int, expected long, actual long")
+    assert psi_from_counts(flipped).first().psi > 0.2
+    empty_side = spark.createDataFrame([(0, 0, 5), (1, 0, 5)], "bin int, expected long, actual long")
+    assert psi_from_counts(empty_side).first().psi == 0.0
