@@ -112,7 +112,7 @@ def replay_stream(spark: SparkSession, root: str, out_dir: str | None = None, sl
     replay.publish_next()
     job = MetricStreamJob(spark, replay.stream(spark), StreamLayout(f"{base}/out"), rules,
                           width_seconds=width_seconds, horizon_windows=horizon_windows,
-                          trigger_seconds=0, outputs=outputs).start()
+                          trigger_seconds=0, outputs=outputs, no_data_batches=False).start()
     job.process_available()
     while replay.publish_next():
         job.process_available()

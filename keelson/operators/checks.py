@@ -293,8 +293,12 @@ def drift_check(df: DataFrame, spec: CheckSpec, ctx: CheckContext) -> CheckPlan:
     key = ("bins", _baseline_key(spec, col), bins)
     if key[1] is not None and key not in ctx.cache:
         ctx.cache[key] = baseline_bins(baseline, bins)
-    stats = drift_stats(baseline, current, bins, spec=ctx.cache.get(key))
-    n_b = baseline.agg(F.count(F.lit(1)).alias("n_baseline"))
+    cached = ctx.cache.get(key)
+    stats = drift_stats(baseline, current, bins, spec=cached)
+    if cached is not None:
+        n_b = df.sparkSession.range(1).select(F.lit(cached.baseline_total).cast("bigint").alias("n_baseline"))
+    else:
+        n_b = baseline.agg(F.count(F.lit(1)).alias("n_baseline"))
     from keelson.functions.rows import combine_single_rows
     row = combine_single_rows(stats, n_b)
     skipped = (F.coalesce(F.col("n_current"), F.lit(0)) == 0) | (F.col("n_baseline") == 0)

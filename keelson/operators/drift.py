@@ -295,7 +295,7 @@ def drift_bins(baseline: DataFrame, current: DataFrame, bins: int = 10, x: str =
 
 
 def drift_stats(baseline: DataFrame, current: DataFrame, bins: int = 10, by: Sequence[str] = (),
-                x: str = "x", spec: Bins | None = None) -> DataFrame:
+                x: str = "x", spec: Bins | None = None, n_baseline: int | None = None) -> DataFrame:
     """``(by..., n_current, psi, ks)`` for each group of ``current`` with values.
 
     One set of bucket bounds, taken over both samples, serves the baseline
@@ -304,7 +304,8 @@ def drift_stats(baseline: DataFrame, current: DataFrame, bins: int = 10, by: Seq
     psi and ks are 0.0 for every group.
     """
     by = list(by)
-    n_baseline = baseline.count()
+    if n_baseline is None:
+        n_baseline = spec.baseline_total if spec is not None else baseline.count()
     both = baseline.select(x).unionByName(current.select(x))
     bounds = bucket_bounds(both, x, buckets_for(n_baseline + current.count()))
     if spec is None:

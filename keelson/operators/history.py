@@ -24,8 +24,7 @@ def normalize_results(history: DataFrame) -> DataFrame:
 def latest_run(history: DataFrame) -> DataFrame:
     """``(run_id, run_ts)`` of the greatest ``run_ts``; ties go to the greatest
     ``run_id``. No row for an empty history."""
-    return (history.select("run_id", "run_ts").distinct()
-            .orderBy(F.desc("run_ts"), F.desc("run_id")).limit(1))
+    return history.select("run_id", "run_ts").orderBy(F.desc("run_ts"), F.desc("run_id")).limit(1)
 
 
 def _of_latest(history: DataFrame) -> DataFrame:

@@ -85,6 +85,7 @@ class MetricStreamJob:
     trigger_seconds: int = 5
     outputs: tuple = ("metrics", "window_counts", "quarantine")
     state_partitions: int | None = 8
+    no_data_batches: bool = True
     queries: list = field(default_factory=list)
     dropped_by_watermark: dict = field(default_factory=dict)
 
@@ -155,21 +156,27 @@ class MetricStreamJob:
     def _start_with_state_partitions(self, writer):
         """Start a query whose stateful operators use ``state_partitions``.
 
+        With ``no_data_batches`` off, state is evicted on the next batch with
+        data instead of in an extra empty batch; update-mode output is the
+        same, which suits replays that only care about the final tables.
+
         The window state is bounded by the lateness horizon (a few dozen
         windows times the event types) whatever the input volume, and the
         input to the state store is pre-aggregated per window, so a small
         fixed partition count fits any scale. A restarted query keeps the
         count recorded in its checkpoint.
         """
-        if self.state_partitions is None:
-            return writer.start()
-        key = "spark.sql.shuffle.partitions"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, str(self.state_partitions))
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.no_data_batches).lower()}
+        if self.state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        previous = {key: self.spark.conf.get(key) for key in settings}
+        for key, value in settings.items():
+            self.spark.conf.set(key, value)
         try:
             return writer.start()
         finally:
-            self.spark.conf.set(key, previous)
+            for key, value in previous.items():
+                self.spark.conf.set(key, value)
 
     def process_available(self) -> None:
         """Block until every query has consumed all data available now."""
