@@ -124,10 +124,11 @@ def scored_results(results: DataFrame, tables: Sequence[str]) -> DataFrame:
 
 
 def write_history(rows: DataFrame, history_dir: str) -> None:
-    """Store one run's rows below ``history_dir``, partitioned by run date and
-    run id. Only that run's partition is replaced, so earlier runs never change
+    """Store one run's rows below ``history_dir``, partitioned by run date (UTC)
+    and run id. Only that run's partition is replaced, so earlier runs never change
     and a repeated run leaves the same state."""
-    (rows.withColumn("run_date", F.to_date("run_ts"))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("run_ts") / F.lit(86_400_000_000)).cast("int"))
+    (rows.withColumn("run_date", utc_day)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date", "run_id").parquet(history_dir))
 

@@ -26,7 +26,7 @@ from keelson.functions.timefmt import epoch_seconds_decimal, ntz_epoch_micros
 
 PAYLOAD_SCHEMA = ("event_id STRING, user_id STRING, session_id STRING, "
                   "event_type VARIANT, event_ts VARIANT")
-ISO_DATETIME = (r"^\s*(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)\s*$")
+ISO_DATETIME = r"^\s*((\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(\.\d+)?)?)(Z|[+-]\d{2}:\d{2})?\s*$"
 NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 EVENT_COLUMNS = ("event_id", "user_id", "session_id", "event_type", "event_time")
 
@@ -47,9 +47,13 @@ def _number_micros(v: Column) -> Column:
 
 
 def _iso_micros(v: Column) -> Column:
+    """Epoch microseconds of ISO-8601 text; without a zone the text is read as
+    UTC (an explicit 'Z' is added), whatever the session time zone."""
     text = F.try_variant_get(v, "$", "string")
-    core = F.regexp_extract(text, ISO_DATETIME, 1)
-    ts = F.when(text.rlike(ISO_DATETIME), core).try_cast("timestamp")
+    local = F.regexp_extract(text, ISO_DATETIME, 1)
+    zone = F.regexp_extract(text, ISO_DATETIME, 5)
+    explicit = F.concat(local, F.when(zone == "", F.lit("Z")).otherwise(zone))
+    ts = F.when(text.rlike(ISO_DATETIME), explicit).try_cast("timestamp")
     return F.unix_micros(ts)
 
 

@@ -122,3 +122,20 @@ def test_alerts_are_stored_once_first_write_wins(spark):
     alerts = job.alerts().collect()
     assert len(alerts) == 1
     assert alerts[0].value == 1.0 and alerts[0].message == "events_per_minute=1.0000 breached threshold (>= 1.0)"
+
+
+def test_decoding_ignores_the_session_time_zone(spark, odd):
+    messages = spark.read.parquet(f"{odd}/event_messages.parquet")
+
+    def micros():
+        events, _ = decode_messages(messages)
+        return sorted(tuple(r) for r in events.select("msg_offset", F.unix_micros("event_time")).collect())
+
+    in_utc = micros()
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        elsewhere = micros()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert in_utc == elsewhere
