@@ -86,6 +86,7 @@ class MetricStreamJob:
     outputs: tuple = ("metrics", "window_counts", "quarantine")
     state_partitions: int | None = 8
     no_data_batches: bool = True
+    compact_every: int | None = None
     queries: list = field(default_factory=list)
     dropped_by_watermark: dict = field(default_factory=dict)
 
@@ -101,6 +102,7 @@ class MetricStreamJob:
             if rows.isEmpty():
                 return
             self.metric_table.write_batch(rows, batch_id)
+            self._maybe_compact(self.metric_table, batch_id)
             if self.rules:
                 newest = rows.agg(F.max("window_start")).collect()[0][0]
                 if newest is None:
@@ -112,6 +114,7 @@ class MetricStreamJob:
                 if earlier is not None:
                     found = found.join(earlier.select("ts", "metric"), ["ts", "metric"], "left_anti")
                 self.alert_table.write_batch(found, batch_id)
+                self._maybe_compact(self.alert_table, batch_id)
         finally:
             rows.unpersist()
 
@@ -121,6 +124,11 @@ class MetricStreamJob:
         if rows.isEmpty():
             return
         self.count_table.write_batch(rows.select("window_start", "event_type", "window_end", "n"), batch_id)
+        self._maybe_compact(self.count_table, batch_id)
+
+    def _maybe_compact(self, table: BatchKeyedTable, batch_id: int) -> None:
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            table.compact(self.spark)
 
     # -- lifecycle ------------------------------------------------------------
     def start(self, available_now: bool = False) -> "MetricStreamJob":

@@ -1,23 +1,37 @@
 """Keyed tables written by streaming micro-batches.
 
-Each micro-batch writes its rows to its own ``batch_id=N`` folder with
+Each micro-batch writes its rows to its own ``batches/batch_id=N`` folder with
 overwrite, so replaying a batch after a failure rewrites the same folder and
 changes nothing. Readers resolve keys over all batches: an upsert table keeps
 the newest batch's row per key (last write wins); an insert-once table keeps
 the oldest (first write wins).
+
+A long-running stream can compact: ``compact`` writes the resolved table up
+to batch N as ``snapshots/upto=N``, and readers then combine the newest
+snapshot with the batches after it, so they no longer merge every batch
+folder ever written. Compaction never deletes anything.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
 
 
 class BatchKeyedTable:
-    """A keyed table made of per-batch Parquet folders."""
+    """A keyed table made of per-batch Parquet folders and optional snapshots."""
 
     def __init__(self, path: str, keys: Sequence[str], keep: str = "last"):
         if keep not in ("last", "first"):
@@ -26,30 +40,69 @@ class BatchKeyedTable:
         self.keys = list(keys)
         self.keep = keep
 
+    @property
+    def batches_path(self) -> str:
+        return f"{self.path}/batches"
+
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.path}/snapshots"
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
+        rows.write.mode("overwrite").parquet(f"{self.batches_path}/batch_id={int(batch_id)}")
+
+    def _latest_snapshot(self, spark: SparkSession, before: int | None = None) -> tuple[int | None, DataFrame | None]:
+        snaps = _read_or_none(spark, self.snapshots_path)
+        if snaps is None:
+            return None, None
+        marks = snaps.select("upto").distinct()
+        if before is not None:
+            marks = marks.where(F.col("upto") < F.lit(int(before)))
+        row = marks.agg(F.max("upto")).collect()[0][0]
+        if row is None:
+            return None, None
+        return int(row), snaps.where(F.col("upto") == F.lit(row)).drop("upto")
 
-    def _raw(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
+    def _rows(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """Snapshot rows (tagged with their cut-off batch) plus later batch rows."""
+        upto, snap = self._latest_snapshot(spark, before)
+        batches = _read_or_none(spark, self.batches_path)
+        if batches is not None:
+            if upto is not None:
+                batches = batches.where(F.col("batch_id") > F.lit(upto))
+            if before is not None:
+                batches = batches.where(F.col("batch_id") < F.lit(int(before)))
+        if snap is None:
+            return batches
+        snap = snap.withColumn("batch_id", F.lit(upto))
+        return snap if batches is None else snap.unionByName(batches)
 
     def batches_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """Rows written by earlier batches only (a replayed batch never sees itself)."""
-        raw = self._raw(spark)
-        return None if raw is None else raw.where(F.col("batch_id") < F.lit(int(batch_id)))
+        return self._rows(spark, before=batch_id)
+
+    def _resolve(self, raw: DataFrame) -> DataFrame:
+        values = [c for c in raw.columns if c not in self.keys and c != "batch_id"]
+        pick = F.max_by if self.keep == "last" else F.min_by
+        latest = raw.groupBy(*self.keys).agg(pick(F.struct(*values), F.col("batch_id")).alias("_v"))
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """One row per key: the newest (``last``) or oldest (``first``) write."""
-        raw = self._raw(spark)
+        raw = self._rows(spark)
         if raw is None:
             if schema is None:
                 raise FileNotFoundError(self.path)
             return spark.createDataFrame([], schema)
-        values = [c for c in raw.columns if c not in self.keys and c != "batch_id"]
-        pick = F.max_by if self.keep == "last" else F.min_by
-        latest = raw.groupBy(*self.keys).agg(pick(F.struct(*values), F.col("batch_id")).alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        return self._resolve(raw)
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the resolved table up to the newest batch as a snapshot; returns
+        that batch id (None when nothing was written yet)."""
+        raw = self._rows(spark)
+        if raw is None:
+            return None
+        upto = raw.agg(F.max("batch_id")).collect()[0][0]
+        resolved = self._resolve(raw.where(F.col("batch_id") <= F.lit(upto)))
+        resolved.write.mode("overwrite").parquet(f"{self.snapshots_path}/upto={int(upto)}")
+        return int(upto)

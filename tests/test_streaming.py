@@ -139,3 +139,34 @@ def test_decoding_ignores_the_session_time_zone(spark, odd):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert in_utc == elsewhere
+
+
+def test_compaction_keeps_the_resolved_table(spark):
+    for keep in ("last", "first"):
+        table = BatchKeyedTable(new_run_dir(spark, "store-test"), ["k"], keep=keep)
+        table.write_batch(spark.createDataFrame([(1, 10.0), (2, 20.0)], "k int, v double"), 0)
+        table.write_batch(spark.createDataFrame([(1, 11.0)], "k int, v double"), 1)
+        before = as_set(table.read(spark))
+        assert table.compact(spark) == 1
+        assert as_set(table.read(spark)) == before
+        table.write_batch(spark.createDataFrame([(2, 22.0), (3, 30.0)], "k int, v double"), 2)
+        expected = {"last": [(1, 11.0), (2, 22.0), (3, 30.0)], "first": [(1, 10.0), (2, 20.0), (3, 30.0)]}
+        assert as_set(table.read(spark)) == expected[keep]
+        assert as_set(table.batches_before(spark, 2).select("k", "v")) == sorted(
+            [(1, 10.0 if keep == "first" else 11.0), (2, 20.0)])
+
+
+def test_stream_with_compaction_matches(spark):
+    rows = on_time_messages()
+    base = new_run_dir(spark, "stream-test")
+    messages = spark.createDataFrame(rows, SCHEMA)
+    replay = ReplaySource(messages, f"{base}/source", 4)
+    replay.publish_next()
+    job = MetricStreamJob(spark, replay.stream(spark), StreamLayout(f"{base}/out"), [], trigger_seconds=0,
+                          compact_every=2).start()
+    job.process_available()
+    while replay.publish_next():
+        job.process_available()
+    job.stop()
+    events, _ = decode_messages(messages)
+    assert as_set(job.metrics()) == as_set(window_metrics(events))
