@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from keelson.operators import marts
 from keelson.operators.datatests import (EVENT_TYPES, ORDER_STATUSES, PLANS)
 from keelson.operators.staging import stg_events, stg_orders, stg_users
+from keelson.session import reliable_checkpoint
 from keelson.sources.loads import RAW_SCHEMAS, constraint_profile, typed
 
 MODELS = ("load", "stg_users", "stg_events", "stg_orders", "daily_active_users", "revenue_by_day", "dim_users")
@@ -130,7 +131,7 @@ def warehouse_build(spark: SparkSession, raw: Mapping[str, DataFrame], warehouse
         if any(report[p][0] != "built" for p in parents):
             report[name] = ("skipped", None, 0)
             continue
-        candidate = build().checkpoint(eager=True)
+        candidate = reliable_checkpoint(build())
         n, failed = count_failures(candidate, tests)
         if failed:
             report[name] = ("failed", n, failed)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -51,3 +51,18 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/keelson/{job}/{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Eagerly checkpoint ``df`` in the shared folder and cut its lineage.
+
+    When ``spark.checkpoint.dir`` is set on the session but the context has no
+    checkpoint folder yet (the setting was made after start-up), the context
+    is pointed below the shared folder first. A lost executor then rereads the
+    checkpoint instead of recomputing the whole plan.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_dir(spark)}/keelson/rdd-checkpoints")
+    return df.checkpoint(eager=True)
