@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.checks import clamp_score, severity_weight
 
 
+def _score(weighted: Column, weight: Column) -> Column:
+    """``round(100 * weighted / weight, 4)``, or 100.0 without positive weight."""
+    return F.when(weight > 0, F.round(F.lit(100.0) * weighted / weight, 4)).otherwise(F.lit(100.0))
+
+
 def _per_table(results: DataFrame, tables: Sequence[str] | None) -> DataFrame:
     w = severity_weight(F.col("severity"))
     per = results.groupBy("table_name").agg(
@@ -18,7 +23,7 @@ def _per_table(results: DataFrame, tables: Sequence[str] | None) -> DataFrame:
     if tables:
         names = results.sparkSession.createDataFrame([(t,) for t in tables], "table_name string")
         per = names.join(per, "table_name", "left")
-    score = F.when(F.col("_w") > 0, F.round(F.lit(100.0) * F.col("_ws") / F.col("_w"), 4)).otherwise(F.lit(100.0))
+    score = _score(F.col("_ws"), F.col("_w"))
     return per.select("table_name", F.coalesce("n_checks", F.lit(0)).alias("n_checks"),
                       F.coalesce("n_failed", F.lit(0)).alias("n_failed"), score.alias("table_score"))
 
@@ -32,6 +37,20 @@ def table_scores(results: DataFrame, tables: Sequence[str] | None = None) -> Dat
     return _per_table(results, tables).select("table_name", "table_score")
 
 
+def with_table_score(results: DataFrame) -> DataFrame:
+    """``results`` with its table's score (as in :func:`table_scores`) added to
+    every row as ``table_score``.
+
+    The score is a window over the table's own result rows, one per check, so
+    the checks behind ``results`` run once; a join back to an aggregate of the
+    same rows would plan every check twice.
+    """
+    w = severity_weight(F.col("severity"))
+    table = Window.partitionBy("table_name")
+    weighted = F.sum(w * clamp_score(F.col("score"))).over(table)
+    return results.withColumn("table_score", _score(weighted, F.sum(w).over(table)))
+
+
 def run_summary(results: DataFrame, tables: Sequence[str] | None = None) -> DataFrame:
     """One row: ``total_checks``, ``failed_checks``, ``passed_checks`` and a
     ``scores`` map from table name to table score. The map holds one entry

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators.checks import (CheckContext, CheckSpec, checks_from_config, clamp_score,
                                       lookup_check, metrics_map, utc_micros)
-from keelson.operators.scoring import run_summary, table_scores
+from keelson.operators.scoring import run_summary, with_table_score
 
 RESULT_COLUMNS = ("ordinal", "table_name", "column_name", "check_name", "passed", "score",
                   "severity", "detail", "metrics")
@@ -118,9 +118,9 @@ def run_expectation(df: DataFrame, expectation: Mapping, now: str | None = None,
     return run_suite(df, expectation["table"], expectation_checks(expectation), now, baselines, cache)
 
 
-def scored_results(results: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """Results with each table's score repeated on its rows."""
-    return results.join(F.broadcast(table_scores(results, tables)), "table_name", "left")
+def scored_results(results: DataFrame) -> DataFrame:
+    """Results with each table's score repeated on its rows; the checks run once."""
+    return with_table_score(results)
 
 
 def write_history(rows: DataFrame, history_dir: str) -> None:
@@ -155,7 +155,7 @@ def quality_run(suites: Sequence[tuple[DataFrame, Mapping]], run_id: str, run_ts
         part = run_expectation(df, expectation, now, baselines, cache)
         results = part if results is None else results.unionByName(part)
     ts_col = F.timestamp_micros(F.lit(utc_micros(run_ts)))
-    rows = scored_results(results, tables).select(
+    rows = scored_results(results).select(
         F.lit(run_id).alias("run_id"), ts_col.alias("run_ts"), "table_name", "column_name",
         "check_name", "passed", "score", "severity", "detail", "table_score")
     write_history(rows, history_dir)
