@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.functions.text import normalize_category
-from keelson.operators.joins import split_skew_join
+from keelson.operators.joins import hot_keys, split_skew_join
 from keelson.operators.staging import stg_events
 
 PLANS = ("free", "pro", "enterprise")
@@ -116,12 +116,15 @@ def events_before_signup(users: DataFrame, events: DataFrame, hot: list | None =
 
     This is a row-level join on ``user_id``, where one user can hold a large
     share of the events, so hot users are joined through a bounded broadcast.
+    Hot users are found on the raw event scan, so the de-duplicating shuffle
+    runs once.
     """
     signup = users.groupBy("user_id").agg(F.min("signup_date").alias("signup_date"))
     distinct_events = (stg_events(events).select("event_id", "user_id", "event_date")
                        .dropDuplicates(["event_id"]))
-    joined = split_skew_join(distinct_events, signup, "user_id", "left",
-                             hot=hot if hot is not None else None)
+    if hot is None:
+        hot = hot_keys(events.select(F.col("user_id").cast("bigint").alias("user_id")), "user_id")
+    joined = split_skew_join(distinct_events, signup, "user_id", "left", hot=hot)
     return (joined.where(F.col("signup_date").isNull() | (F.col("event_date") < F.col("signup_date")))
             .select("event_id", "user_id", "event_date", "signup_date"))
 

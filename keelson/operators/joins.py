@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
     """Keys holding at least ``min_share`` of the non-NULL rows of ``df``.
 
-    At most ``1 / min_share`` keys can qualify, so the list returned to the
-    driver has a proven bound. Only the key column is read.
+    One aggregation gives the count of every key and, as its rollup row, the
+    total. At most ``1 / min_share`` keys can qualify and they are among the
+    most frequent keys, so only the total and that many top keys reach the
+    driver, a proven bound. Only the key column is read.
     """
     keyed = df.select(key).where(F.col(key).isNotNull())
-    total = keyed.count()
-    if total == 0:
-        return []
     limit = int(1 / min_share) + 1
-    rows = (keyed.groupBy(key).count()
-            .where(F.col("count") >= F.lit(min_share * total))
-            .orderBy(F.desc("count")).limit(limit).collect())
-    return [r[0] for r in rows]
+    counted = keyed.rollup(key).agg(F.count(F.lit(1)).alias("count"), F.grouping_id().alias("_total"))
+    rows = counted.orderBy(F.desc("_total"), F.desc("count")).limit(limit + 1).collect()
+    if not rows or rows[0]["_total"] != 1 or rows[0]["count"] == 0:
+        return []
+    total = rows[0]["count"]
+    return [r[key] for r in rows[1:] if r["count"] >= min_share * total]
 
 
 def split_skew_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
