@@ -59,3 +59,14 @@ def test_dim_users_aggregates_before_joining(spark, sf001, out_dir):
     logical = df._jdf.queryExecution().optimizedPlan().toString()
     first_join = logical.index("Join LeftOuter")
     assert "Aggregate" in logical[first_join:]
+
+
+def test_table_scores_do_not_plan_the_checks_twice(spark, sf001):
+    from keelson.plans.quality import run_expectation, scored_results
+    from keelson.sources.tables import read_table
+
+    tables = {t: read_table(spark, sf001, t) for t in Q.MONITORED}
+    results = run_expectation(tables["orders_drifted"], Q.orders_expectation("orders_drifted"), Q.NOW,
+                              {Q.BASELINE_TABLE: tables[Q.BASELINE_TABLE]})
+    scans = plan_of(results).count("FileScan")
+    assert scans > 0 and plan_of(scored_results(results)).count("FileScan") == scans
