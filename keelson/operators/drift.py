@@ -34,6 +34,13 @@ def buckets_for(n_rows: int, per_bucket: int = VALUES_PER_BUCKET, max_buckets: i
     return max(1, min(max_buckets, -(-int(n_rows) // per_bucket)))
 
 
+def row_counts(*frames: DataFrame) -> list[int]:
+    """Row counts of several frames from one job."""
+    counts = combine_single_rows(*[f.agg(F.count(F.lit(1)).alias(f"_n{i}")) for i, f in enumerate(frames)])
+    row = counts.first()
+    return [int(row[f"_n{i}"]) for i in range(len(frames))]
+
+
 def numeric_values(df: DataFrame, column: str, out: str = "x", keep: Sequence[str] = ()) -> DataFrame:
     """``column`` read as a double with NULL and NaN removed and -0.0 as 0.0.
 
@@ -268,7 +275,7 @@ def ks_by_group(current: DataFrame, baseline: DataFrame, by: Sequence[str] = (),
     all_values = (base_counts.unionByName(cur_counts.select(x, F.lit(0).cast("bigint").alias("cb")))
                   .groupBy(x).agg(F.sum("cb").alias("cb")))
     if bounds is None:
-        bounds = bucket_bounds(all_values, x, buckets_for(baseline.count() + current.count()))
+        bounds = bucket_bounds(all_values, x, buckets_for(sum(row_counts(baseline, current))))
     base_cum = running_totals(all_values, x, ["cb"], bounds=bounds)
     cur_cum = running_totals(cur_counts, x, ["cc"], by=by, bounds=bounds)
     j = cur_cum.join(base_cum, x)
@@ -304,10 +311,14 @@ def drift_stats(baseline: DataFrame, current: DataFrame, bins: int = 10, by: Seq
     psi and ks are 0.0 for every group.
     """
     by = list(by)
+    if n_baseline is None and spec is not None:
+        n_baseline = spec.baseline_total
     if n_baseline is None:
-        n_baseline = spec.baseline_total if spec is not None else baseline.count()
+        n_baseline, n_current = row_counts(baseline, current)
+    else:
+        n_current = current.count()
     both = baseline.select(x).unionByName(current.select(x))
-    bounds = bucket_bounds(both, x, buckets_for(n_baseline + current.count()))
+    bounds = bucket_bounds(both, x, buckets_for(n_baseline + n_current))
     if spec is None:
         spec = baseline_bins(baseline, bins, x, bounds, n_baseline)
     psi = psi_by_group(current, spec, by, x)
