@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from keelson.llm.distributed import drop_ids
+from keelson.llm.hash_filter import build_filter, may_contain
 from keelson.llm.text_blocks import PUNCTUATION, SpanHasher, mix, text_blocks, word_spans
 
 #: A leak is this many consecutive words that agree with a benchmark item in all but a few places.
@@ -26,8 +27,6 @@ MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
 SPAN = 8
 #: Words kept around a hit: all windows that contain the whole mask.
 BEFORE, CONTEXT = WINDOW - SPAN, 2 * WINDOW - SPAN
-#: Bits of the filter over benchmark hashes. Its size is fixed; a fuller filter only lets more rows through to the join.
-FILTER_BITS = 1 << 22
 
 
 def _seeds(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -50,20 +49,13 @@ def _seeds(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
             yield first + text[whole], mix(hashes), around[place[whole] - BEFORE]
 
 
-def _probes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return hashes % np.uint64(FILTER_BITS), (hashes >> np.uint64(32)) % np.uint64(FILTER_BITS)
-
-
 def _seed_table(texts: DataFrame, key: str, bits: np.ndarray | None) -> DataFrame:
     """``seed``, ``key`` and ``words`` for each mask position whose hash passes the filter ``bits``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passes = None if bits is None else np.unpackbits(bits, bitorder="little").view(bool)
         for batch in batches:
             for rows, hashes, words in _seeds(batch["text"]):
-                if passes is not None:
-                    a, b = _probes(hashes)
-                    kept = np.flatnonzero(passes[a])
-                    kept = kept[passes[b[kept]]]
+                if bits is not None:
+                    kept = may_contain(bits, hashes)
                     rows, hashes, words = rows[kept], hashes[kept], words[kept]
                 flat = pa.array(np.ascontiguousarray(words).ravel().view(np.int64))
                 yield pa.RecordBatch.from_arrays(
@@ -73,17 +65,6 @@ def _seed_table(texts: DataFrame, key: str, bits: np.ndarray | None) -> DataFram
     return texts.select(F.col(key).cast("long"), "text").mapInArrow(cut, f"seed long, {key} long, words array<long>")
 
 
-def _filter(seeds: DataFrame) -> np.ndarray:
-    """A bitmap of the hashes in ``seeds``, combined on the executors; at most ``FILTER_BITS`` bits reach the driver."""
-    bit = F.explode(F.array(F.pmod("seed", F.lit(FILTER_BITS)), F.pmod(F.shiftrightunsigned("seed", 32), F.lit(FILTER_BITS))))
-    words = (seeds.select(bit.alias("bit"))
-             .groupBy(F.shiftright("bit", 5).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 as int))")).alias("bits")).toPandas())
-    bitmap = np.zeros(FILTER_BITS // 32, dtype="<u4")
-    bitmap[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).astype(np.uint32)
-    return bitmap.view(np.uint8)
-
-
 @F.arrow_udf(IntegerType())
 def _agreement(words: pa.Array, item_words: pa.Array) -> pa.Array:
     """The most places in which a full window of both contexts agrees; below 0 if no window is full."""
@@ -106,7 +87,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     known = (_seed_table(benchmark, "item_id", None)
              .groupBy("seed", F.col("words").alias("item_words")).agg(F.min("item_id").alias("item_id")))
-    hits = _seed_table(docs, "doc_id", _filter(known)).join(known, "seed")
+    hits = _seed_table(docs, "doc_id", build_filter(known.select("seed"))).join(known, "seed")
     return (hits.withColumn("agreeing_words", _agreement("words", "item_words"))
             .where(F.col("agreeing_words") >= WINDOW - REPLACED)
             .groupBy("doc_id", "item_id").agg(F.max("agreeing_words").alias("agreeing_words")))

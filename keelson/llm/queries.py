@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import decontamination, mixing, sharding, simhash, toxicity
+from keelson.llm import decontamination, exact_dedup, mixing, quality, sharding, simhash, toxicity
 from keelson.llm.labels import held_out
 
 
@@ -43,3 +43,16 @@ def shards(spark: SparkSession, root: str) -> DataFrame:
     dealt = sharding.assign_shards(_table(spark, root, "documents"), n_shards=40)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, by a model that never saw the held-out ones."""
+    docs = _table(spark, root, "documents")
+    model = quality.fit_quality(docs, _table(spark, root, "labels"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality.quality_column(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with equal texts, white space aside, and which of them stays."""
+    return exact_dedup.exact_duplicates(_table(spark, root, "documents"))
