@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import decontamination, exact_dedup, mixing, quality, sharding, simhash, toxicity
+from keelson.llm import (chat, decontamination, exact_dedup, mixing, personal_data, quality, repeats, sharding, simhash,
+                         toxicity)
 from keelson.llm.labels import held_out
 
 
@@ -56,3 +57,22 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Documents with equal texts, white space aside, and which of them stays."""
     return exact_dedup.exact_duplicates(_table(spark, root, "documents"))
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats earlier passages of 100 bytes or more, and what is left of it."""
+    return repeats.remove_repeats(_table(spark, root, "documents"), length=100).drop("kept")
+
+
+def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged conversation that no longer one contains, as training text."""
+    return chat.render_conversations(_table(spark, root, "conversations"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses, card and phone numbers of every document, and the words that disclose them."""
+    found = personal_data.personal_data(_table(spark, root, "documents"))
+    counts = [F.size(F.filter("entities", lambda e, k=k: e["kind"] == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(personal_data.KINDS[:4])]
+    return found.select("doc_id", *counts, F.sha2(personal_data.spans_text(F.col("entities")).cast("binary"), 256).alias("base_sha256"),
+                        personal_data.spans_text(F.col("spans")).alias("spans"))

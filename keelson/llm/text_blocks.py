@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITESPACE = np.zeros(256, dtype=bool)
@@ -67,7 +67,7 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) ->
     return starts, ends, np.searchsorted(bounds, starts, side="right") - 1
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, _STEP), np.full(size, _STEP_BACK)
     up[0] = down[0] = 1
