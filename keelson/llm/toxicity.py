@@ -132,10 +132,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_PE
                     "doc_id": ids[found["row"]], "label": label[found["row"]], "begin": found["begin"].to_numpy(),
                     "term": found["term"].to_numpy()}), preserve_index=False)
 
-    found = sample.mapInArrow(features, "doc_id long, label int, begin long, term long").toPandas()
-    weights, bias = _fit_noisy_or(found.sort_values(["doc_id", "begin", "term"]), len(terms))
-    kept = np.flatnonzero(weights)
-    return ToxicityModel(tuple(terms[k] for k in kept), tuple(weights[kept].tolist()), bias)
+    def fit(found: pd.DataFrame) -> pd.DataFrame:
+        weights, bias = _fit_noisy_or(found.sort_values(["doc_id", "begin", "term"]), len(terms))
+        return pd.DataFrame({"weights": [weights], "bias": [bias]})
+
+    # The sample is bounded, so one task can fit it; the driver only receives the weights.
+    fitted = (sample.mapInArrow(features, "doc_id long, label int, begin long, term long")
+              .withColumn("sample", F.lit(0)).groupBy("sample").applyInPandas(fit, "weights array<double>, bias double").first())
+    kept = [k for k, weight in enumerate(fitted["weights"]) if weight] if fitted else []
+    return ToxicityModel(tuple(terms[k] for k in kept), tuple(fitted["weights"][k] for k in kept), fitted["bias"] if fitted else 0.0)
 
 
 def _fit_noisy_or(found: pd.DataFrame, n_terms: int, steps: int = 400) -> tuple[np.ndarray, float]:
