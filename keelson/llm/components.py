@@ -13,11 +13,11 @@ def _to_least_neighbour(links: DataFrame, least: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label every linked node with the smallest node it can reach.
+    """Label nodes with the smallest node it can reach.
 
     ``links`` has two integer columns ``a`` and ``b``. The result has ``node``
-    and ``component``, one row per node that occurs in a link to another node;
-    unlinked nodes have no row. Nulls and self-links are ignored, repeated
+    and ``component``, one row per node that can reach a smaller one; nodes
+    without a row are the smallest of their component. Nulls and self-links are ignored, repeated
     links count once.
 
     Each round hangs the larger neighbours of a node below its least
