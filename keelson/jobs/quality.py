@@ -117,7 +117,7 @@ def allowed_values_check(df: DataFrame, spec: CheckSpec, ctx) -> CheckPlan:
     col = spec.column
     if col not in df.columns:
         return CheckPlan(result=lambda a: {"passed": F.lit(False), "score": F.lit(0.0),
-                                           "detail": F.lit(f"Column '{col}' not found in table '{ctx.table}'.")})
+                                           "detail": F.lit(f"{ctx.table} has no column {col}")})
     allowed = [str(v) for v in spec.params.get("values", [])]
     threshold = float(spec.params.get("threshold", 1.0))
     v = F.lower(F.trim(F.col(col).cast("string")))

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.rows import combine_single_rows
 from keelson.jobs.common import fresh_dir
 from keelson.operators import dashboards, windows
 from keelson.operators.alerts import load_rules, threshold_alerts
 from keelson.operators.lateness import too_late_events
-from keelson.sources.messages import decode_messages, spread_for_parsing
+from keelson.sources.messages import EVENT_COLUMNS, classify_messages, decode_messages, spread_for_parsing
 from keelson.sources.replay import ReplaySource
 from keelson.sources.tables import read_table
 from keelson.streaming.metrics_job import MetricStreamJob, StreamLayout
@@ -23,6 +24,8 @@ RECENT_CUTOFF = 1773013200.0
 SERIES_METRIC = "conversion_rate"
 TILE_METRICS = ("events_per_minute", "conversion_rate", "cart_rate")
 REPLAY_SLICES = 8
+DECODED_SCHEMA = ("msg_offset BIGINT, event_id STRING, user_id STRING, session_id STRING, event_type STRING, "
+                  "event_time TIMESTAMP, payload STRING, reason STRING, outcome STRING")
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -37,22 +40,15 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 def decode_events_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Decode every message in one pass that writes accepted events and the
     quarantine of rejected messages side by side; returns the stored events."""
-    from keelson.sources.messages import EVENT_COLUMNS, classify_messages
-
     target = out_dir or fresh_dir(spark, "decoded")
     classified = classify_messages(_messages(spark, root))
     accepted = F.col("_reason").isNull()
-    (classified.select("msg_offset", *EVENT_COLUMNS, "payload",
+    (classified.select("msg_offset", *EVENT_COLUMNS, F.when(~accepted, F.col("payload")).alias("payload"),
                        F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
                        F.col("_reason").alias("reason"))
      .write.mode("overwrite").partitionBy("outcome").parquet(target))
-    return (spark.read.parquet(f"{target}/outcome=accepted")
-            .select("msg_offset", *EVENT_COLUMNS))
-
-
-def quarantine_of(target: str, spark: SparkSession) -> DataFrame:
-    """Rejected messages written by :func:`decode_events_job`."""
-    return spark.read.parquet(f"{target}/outcome=rejected").select("msg_offset", "payload", "reason")
+    stored = spark.read.schema(DECODED_SCHEMA).parquet(target)
+    return stored.where("outcome = 'accepted'").select("msg_offset", *EVENT_COLUMNS)
 
 
 def rejected_messages_job(spark: SparkSession, root: str) -> DataFrame:
@@ -141,13 +137,32 @@ def stream_late_data_job(spark: SparkSession, root: str, width_seconds: int = 60
     return too_late_events(keyed, width_seconds, horizon_windows)
 
 
+def stream_run_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Account for every message of a full replay in one row, stored beside the window counts.
+
+    An event is counted if the final window counts hold it. The stream drops
+    only events beyond the lateness horizon, and not always all of them.
+    """
+    job = replay_stream(spark, root, with_rules=False, outputs=("window_counts", "quarantine"))
+    counted = job.window_counts().agg(F.coalesce(F.sum("total"), F.lit(0)).alias("n_counted"))
+    outcomes = classify_messages(_messages(spark, root)).agg(
+        F.count("*").alias("n_messages"), F.count_if(F.col("_reason").isNull()).alias("n_accepted"))
+    late = stream_late_data_job(spark, root).agg(F.count("*").alias("n_too_late"))
+    accepted = F.col("n_accepted")
+    report = combine_single_rows(counted, outcomes, late).select(
+        "n_messages", "n_accepted", (F.col("n_messages") - accepted).alias("n_rejected"), "n_too_late",
+        "n_counted", (accepted - F.col("n_counted")).alias("n_dropped"))
+    target = f"{job.layout.root}/run_report"
+    report.write.mode("overwrite").parquet(target)
+    return spark.read.schema(report.schema).parquet(target)
+
+
 def stream_health_job(spark: SparkSession, root: str) -> DataFrame:
     """Counts of final metric rows and of distinct alerts over them, with gates."""
     job = replay_stream(spark, root, with_rules=False, outputs=("metrics", "quarantine"))
     metric_rows = job.metrics()
     rules = load_rules(read_table(spark, root, "threshold_rules"))
     alerts = threshold_alerts(metric_rows, rules).select("ts", "metric").distinct()
-    from keelson.functions.rows import combine_single_rows
     both = combine_single_rows(metric_rows.agg(F.count(F.lit(1)).alias("n_metric_rows")),
                                alerts.agg(F.count(F.lit(1)).alias("n_alerts")))
     return both.select(F.col("n_metric_rows").cast("bigint").alias("n_metric_rows"),

@@ -91,7 +91,7 @@ def metrics_map(**values: Column) -> Column:
 def _fail_missing(column: str, table: str) -> CheckPlan:
     return CheckPlan(result=lambda a: {
         "passed": F.lit(False), "score": F.lit(0.0),
-        "detail": F.lit(f"Column '{column}' not found in table '{table}'.")})
+        "detail": F.lit(f"{table} has no column {column}")})
 
 
 def has_column(df: DataFrame, column: str) -> bool:
@@ -285,7 +285,7 @@ def drift_check(df: DataFrame, spec: CheckSpec, ctx: CheckContext) -> CheckPlan:
     schema = "passed BOOLEAN, score DOUBLE, detail STRING, metrics MAP<STRING,DOUBLE>"
     if not has_column(df, col):
         return CheckPlan(frame=spark.createDataFrame(
-            [(False, 0.0, f"Column '{col}' not found in table '{ctx.table}'.", {})], schema))
+            [(False, 0.0, f"{ctx.table} has no column {col}", {})], schema))
     bins = int(spec.params.get("bins", 10))
     threshold = float(spec.params.get("threshold", 0.2))
     baseline = resolve_baseline(spec, ctx, col)
@@ -307,8 +307,8 @@ def drift_check(df: DataFrame, spec: CheckSpec, ctx: CheckContext) -> CheckPlan:
     frame = row.select(
         F.when(skipped, F.lit(True)).otherwise(F.col("psi") <= F.lit(threshold)).alias("passed"),
         F.when(skipped, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), F.lit(1.0) - F.col("psi"))).alias("score"),
-        F.when(skipped, F.lit("No baseline or no current data; drift check skipped.")).otherwise(
-            F.format_string(f"PSI=%.4f (threshold={threshold:.4f}) KS=%.4f bins={bins} n_baseline=%d n_current=%d",
+        F.when(skipped, F.lit("nothing to compare: one sample is empty")).otherwise(
+            F.format_string(f"stability index %.4f, limit {threshold:g}; largest CDF gap %.4f; {bins} bins over %d baseline and %d current values",
                             F.col("psi"), F.col("ks"), F.col("n_baseline"), F.col("n_current"))).alias("detail"),
         F.when(skipped, metrics_map()).otherwise(metrics_map(psi=psi, ks=ks)).alias("metrics"))
     return CheckPlan(frame=frame)

@@ -280,9 +280,9 @@ def ks_by_group(current: DataFrame, baseline: DataFrame, by: Sequence[str] = (),
     cur_cum = running_totals(cur_counts, x, ["cc"], by=by, bounds=bounds)
     j = cur_cum.join(base_cum, x)
     nb, nc = F.col("cb_total").cast("double"), F.col("cc_total").cast("double")
-    at_point = F.abs(F.col("cb_le") / nb - F.col("cc_le") / nc)
-    below = F.abs((F.col("cb_le") - F.col("cb")) / nb - (F.col("cc_le") - F.col("cc")) / nc)
-    return j.groupBy(*by).agg(F.max(F.greatest(at_point, below)).alias("ks"))
+    at_point = F.abs(F.try_divide("cb_le", nb) - F.try_divide("cc_le", nc))
+    below = F.abs(F.try_divide(F.col("cb_le") - F.col("cb"), nb) - F.try_divide(F.col("cc_le") - F.col("cc"), nc))
+    return j.groupBy(*by).agg(F.coalesce(F.max(F.greatest(at_point, below)), F.lit(0.0)).alias("ks"))
 
 
 def drift_bins(baseline: DataFrame, current: DataFrame, bins: int = 10, x: str = "x") -> DataFrame:

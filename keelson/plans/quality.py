@@ -13,6 +13,7 @@ returns the stored rows with a run summary.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,14 @@ from pyspark.sql import functions as F
 from keelson.operators.checks import (CheckContext, CheckSpec, checks_from_config, clamp_score,
                                       lookup_check, metrics_map, utc_micros)
 from keelson.operators.scoring import run_summary, with_table_score
+from keelson.session import path_exists, reliable_checkpoint
 
 RESULT_COLUMNS = ("ordinal", "table_name", "column_name", "check_name", "passed", "score",
                   "severity", "detail", "metrics")
 HISTORY_COLUMNS = ("run_id", "run_ts", "table_name", "column_name", "check_name", "passed", "score",
                    "severity", "detail", "table_score")
+HISTORY_SCHEMA = ("run_id STRING, run_ts TIMESTAMP, table_name STRING, column_name STRING, check_name STRING, "
+                  "passed BOOLEAN, score DOUBLE, severity STRING, detail STRING, table_score DOUBLE, run_date DATE")
 
 
 def _result_struct(ordinal: int, table: str, spec: CheckSpec, severity: str,
@@ -124,18 +128,28 @@ def scored_results(results: DataFrame) -> DataFrame:
 
 
 def write_history(rows: DataFrame, history_dir: str) -> None:
-    """Store one run's rows below ``history_dir``, partitioned by run date (UTC)
-    and run id. Only that run's partition is replaced, so earlier runs never change
-    and a repeated run leaves the same state."""
+    """Append one run's rows to the history below ``history_dir``, partitioned by run date (UTC).
+
+    Earlier runs stay as they are. Only when the run is stored already, its
+    date is written anew with the other runs of that date unchanged.
+    """
+    spark = rows.sparkSession
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("run_ts") / F.lit(86_400_000_000)).cast("int"))
-    (rows.withColumn("run_date", utc_day)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date", "run_id").parquet(history_dir))
+    fresh = reliable_checkpoint(rows.select(*HISTORY_COLUMNS).withColumn("run_date", utc_day))
+    writer = "append"
+    if path_exists(spark, history_dir):
+        stored = spark.read.schema(HISTORY_SCHEMA).parquet(history_dir)
+        run = fresh.select("run_date", "run_id").distinct()
+        if not stored.join(F.broadcast(run), ["run_date", "run_id"], "left_semi").isEmpty():
+            others = (stored.join(F.broadcast(run.select("run_date").distinct()), "run_date", "left_semi")
+                      .join(F.broadcast(run), ["run_date", "run_id"], "left_anti"))
+            fresh, writer = reliable_checkpoint(fresh.unionByName(others)), "overwrite"
+    (fresh.write.mode(writer).option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(history_dir))
 
 
 def read_history(spark, history_dir: str) -> DataFrame:
-    """The stored history in its declared column order."""
-    return spark.read.parquet(history_dir).select(*HISTORY_COLUMNS)
+    """The stored history in its declared column order and types."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(history_dir).select(*HISTORY_COLUMNS)
 
 
 def quality_run(suites: Sequence[tuple[DataFrame, Mapping]], run_id: str, run_ts: str, now: str,
@@ -143,8 +157,8 @@ def quality_run(suites: Sequence[tuple[DataFrame, Mapping]], run_id: str, run_ts
                 ) -> tuple[DataFrame, DataFrame]:
     """Run every suite (in table-name order) under one run id.
 
-    Returns ``(stored_rows, summary)``: the history rows of this run as read
-    back from storage, and the one-row summary. A suite without checks
+    Returns ``(stored_rows, summary)``: the history rows of this run and its
+    one-row summary, stored beside the history, both as read back. A suite without checks
     scores 100 but stores no rows.
     """
     ordered = sorted(suites, key=lambda pair: pair[1]["table"])
@@ -161,4 +175,6 @@ def quality_run(suites: Sequence[tuple[DataFrame, Mapping]], run_id: str, run_ts
     write_history(rows, history_dir)
     spark = rows.sparkSession
     stored = read_history(spark, history_dir).where(F.col("run_id") == F.lit(run_id))
-    return stored, run_summary(stored, tables)
+    summary_dir = f"{history_dir.rstrip('/')}_summaries/run={quote(run_id, safe='')}"
+    run_summary(stored, tables).write.mode("overwrite").parquet(summary_dir)
+    return stored, spark.read.parquet(summary_dir)

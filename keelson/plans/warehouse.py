@@ -143,3 +143,17 @@ def warehouse_build(spark: SparkSession, raw: Mapping[str, DataFrame], warehouse
 
 def _report(spark: SparkSession, report: Mapping[str, tuple]) -> DataFrame:
     return spark.createDataFrame([(m, *report[m]) for m in MODELS], REPORT_SCHEMA)
+
+
+def with_control_totals(report: DataFrame, warehouse_dir: str) -> DataFrame:
+    """Add ``control_total`` to a build report: the sum of each built mart's main measure."""
+    spark = report.sparkSession
+    totals = {}
+    for model, measure in (("daily_active_users", "dau"), ("revenue_by_day", "revenue"), ("dim_users", "lifetime_revenue")):
+        if not report.where((F.col("model") == model) & (F.col("status") == "built")).isEmpty():
+            mart = spark.read.parquet(f"{warehouse_dir.rstrip('/')}/marts/{model}")
+            totals[model] = mart.agg(F.coalesce(F.sum(measure), F.lit(0)).cast("decimal(22,2)")).first()[0]
+    total = F.lit(None).cast("decimal(22,2)")
+    for model, value in totals.items():
+        total = F.when(F.col("model") == model, F.lit(value)).otherwise(total)
+    return report.withColumn("control_total", total.cast("decimal(22,2)"))

@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.timefmt import epoch_seconds_decimal, ntz_epoch_micros
 
-PAYLOAD_SCHEMA = ("event_id STRING, user_id STRING, session_id STRING, "
-                  "event_type VARIANT, event_ts VARIANT")
+PAYLOAD_FIELDS = "event_id: STRING, user_id: STRING, session_id: STRING, event_type: VARIANT, event_ts: VARIANT"
 ISO_DATETIME = r"^\s*((\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(\.\d+)?)?)(Z|[+-]\d{2}:\d{2})?\s*$"
 NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 EVENT_COLUMNS = ("event_id", "user_id", "session_id", "event_type", "event_time")
@@ -60,13 +59,18 @@ def _iso_micros(v: Column) -> Column:
 def classify_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Messages plus ``_reason`` (NULL when accepted) and the decoded event columns.
 
-    The payload is parsed once. The decoded columns are produced by a
+    The payload is parsed once, as the only element of a list: text after the
+    object, or a second object, then breaks the list or lengthens it, and the
+    message is rejected. The decoded columns are produced by a
     generator over a one-element array, which keeps Catalyst from pushing a
     later accepted/rejected filter below the parse and parsing again.
     """
-    parsed = messages.select("*", F.from_json(F.col(payload), PAYLOAD_SCHEMA).alias("_j"))
+    listed = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit("]")), f"array<struct<{PAYLOAD_FIELDS}>>",
+                         {"allowSingleQuotes": "false"})
+    parsed = messages.select("*", listed.alias("_list")).select(
+        *messages.columns, F.when(F.size("_list") == 1, F.get("_list", F.lit(0))).alias("_j"))
     kinds = parsed.select(
-        "*", F.json_object_keys(F.col(payload)).isNotNull().alias("_is_object"),
+        "*", (F.col("_j").isNotNull() & F.json_object_keys(F.col(payload)).isNotNull()).alias("_is_object"),
         _kind(F.col("_j.event_type")).alias("_et_kind"), _kind(F.col("_j.event_ts")).alias("_ts_kind"))
     ts, ts_kind, et_kind = F.col("_j.event_ts"), F.col("_ts_kind"), F.col("_et_kind")
     timed = kinds.select("*", F.when(_is_number(ts_kind), _number_micros(ts))

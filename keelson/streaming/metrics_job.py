@@ -81,12 +81,11 @@ class MetricStreamJob:
     rules: Sequence[Rule] = ()
     width_seconds: int = 60
     horizon_windows: int = 30
-    lookback_windows: int = 20
     trigger_seconds: int = 5
     outputs: tuple = ("metrics", "window_counts", "quarantine")
     state_partitions: int | None = 8
     no_data_batches: bool = True
-    compact_every: int | None = None
+    compact_every: int | None = 100
     queries: list = field(default_factory=list)
     dropped_by_watermark: dict = field(default_factory=dict)
 
@@ -104,15 +103,12 @@ class MetricStreamJob:
             self.metric_table.write_batch(rows, batch_id)
             self._maybe_compact(self.metric_table, batch_id)
             if self.rules:
-                newest = rows.agg(F.max("window_start")).collect()[0][0]
-                if newest is None:
-                    return
-                recent = rows.where(F.col("window_start") >= F.lit(
-                    newest - float(self.lookback_windows * self.width_seconds)))
-                found = threshold_alerts(recent, self.rules)
+                first, last = rows.agg(F.min("window_start"), F.max("window_start")).first()
+                found = threshold_alerts(rows, self.rules)
                 earlier = self.alert_table.batches_before(self.spark, batch_id)
                 if earlier is not None:
-                    found = found.join(earlier.select("ts", "metric"), ["ts", "metric"], "left_anti")
+                    stored = earlier.where(F.col("ts").between(first, last)).select("ts", "metric")
+                    found = found.join(stored, ["ts", "metric"], "left_anti")
                 self.alert_table.write_batch(found, batch_id)
                 self._maybe_compact(self.alert_table, batch_id)
         finally:

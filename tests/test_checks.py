@@ -115,7 +115,7 @@ def test_drift_check_cases(spark):
     r = one(spark, [(1.0,)], "amount double", CheckSpec("drift_check", "amount", {"baseline": empty}))
     assert (r.passed, r.score) == (True, 1.0)
     r = one(spark, [(1.0,)], "amount double", CheckSpec("drift_check", "amount", {"baseline": [1.0, 2.0, 3.0]}))
-    assert "n_baseline=3" in r.detail and "n_current=1" in r.detail
+    assert "3 baseline and 1 current" in r.detail
     r = one(spark, [(float(i),) for i in range(100)], "amount double",
             CheckSpec("drift_check", "amount", {"baseline_table": same}))
     assert (r.passed, r.score) == (True, 1.0)
