@@ -61,7 +61,7 @@ def fingerprint_column(text, shingle_words: int):
     """
     @F.arrow_udf("long")
     def of_batch(texts: pa.Array) -> pa.Array:
-        values = np.fromiter((fingerprint(t, shingle_words) for t in texts.cast(pa.large_binary()).to_pylist()), np.uint64)
+        values = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in texts.cast(pa.large_binary())), np.uint64)
         return pa.array(values.view(np.int64))
     return of_batch(text)
 

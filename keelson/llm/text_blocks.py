@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITESPACE = np.zeros(256, dtype=bool)
@@ -94,7 +94,7 @@ class SpanHasher:
     """
 
     def __init__(self, data: np.ndarray, seed: int = 1) -> None:
-        size = 1 << max(21, int(len(data) + 1).bit_length())
+        size = 1 << max(19, int(len(data) + 1).bit_length())
         up, self._down = _powers(size)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_byte_values(seed)[data] * up[:len(data)], out=self._sums[1:])
