@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder); jobs never fall back to a machine-local temporary folder.
+    folder). Only a local master, which shares its disk with all its tasks,
+    may do without and gets a temporary folder for the session.
     """
     value = None
     try:
@@ -42,6 +45,9 @@ def shared_dir(spark: SparkSession) -> str:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and re.match(r"local(\[[^-]*\])?$", spark.sparkContext.master):
+        value = tempfile.mkdtemp(prefix="keelson-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder for checkpoints and tables")
