@@ -5,10 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.session import reliable_checkpoint
+from keelson.session import new_run_dir, reliable_checkpoint
 
 BROADCAST_ROWS = 50_000
 ROWS_PER_BUCKET = 50_000
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Nothing needs the shuffle files behind the table once it is written, so
+    Spark is told to delete them at once. Jobs of many steps then hold the
+    shuffles of one step at a time.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "tables")
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

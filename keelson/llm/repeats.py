@@ -3,8 +3,9 @@
 A rolling hash picks triggers in the text, and triggers cut it into phrases.
 As a trigger depends on nothing but the bytes around it, repeated passages are
 cut into equal phrases wherever they stand. Equal phrases are settled once, in
-the dictionary of distinct phrases. Only distinct phrases around the same
-trigger are compared suffix by suffix.
+the dictionary of distinct phrases. Where distinct phrases surround the same
+trigger, as at the edges of a repeated passage, they are cut into pieces of a
+few suffixes and, where these differ too, into single suffixes.
 """
 
 from __future__ import annotations
@@ -17,15 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.distributed import stored
 from keelson.llm.hash_filter import build_filter, may_contain
 from keelson.llm.text_blocks import SpanHasher, mix, text_blocks
-from keelson.session import reliable_checkpoint
 
 TRIGGER_BYTES = 36
+#: Numbers of suffixes in the pieces that differing phrases are cut into, one step after the other.
+PIECE_SUFFIXES = (8, 1)
+
+PHRASE_SCHEMA = "trigger long, phrase long, doc_id long, start int, suffixes int, lead int"
 
 
 def _phrases(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Cut texts into phrases: text number, start, number of suffixes, trigger hash and phrase hash.
+    """Cut texts into phrases: text number, start, number of suffixes, bytes before the trigger, trigger hash and phrase hash.
 
     Each string of ``length`` bytes, a suffix cut at that length, belongs to
     the trigger with the least hash inside it. A phrase is the run of suffixes
@@ -35,7 +40,7 @@ def _phrases(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
     starts = np.arange(size)
     whole = np.flatnonzero(starts + length <= np.repeat(bounds[1:], np.diff(bounds)))
     if not len(whole):
-        return tuple(np.zeros(0, dtype=np.int64) for _ in range(5))
+        return tuple(np.zeros(0, dtype=np.int64) for _ in range(6))
     hasher = SpanHasher(data)
     grams = hasher(starts[:size - TRIGGER_BYTES + 1], starts[:size - TRIGGER_BYTES + 1] + TRIGGER_BYTES)
     place_bits = np.uint64(int(size).bit_length())
@@ -51,49 +56,66 @@ def _phrases(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
     begin, end = whole[first], whole[last] + length
     text = np.searchsorted(bounds, begin, side="right") - 1
     content = mix(hasher(begin, end) + (end - begin).astype(np.uint64))
-    return text, begin - bounds[text], last - first + 1, grams[trigger[first]], content
+    return text, begin - bounds[text], last - first + 1, trigger[first] - begin, grams[trigger[first]], content
+
 
+def _phrase_table(docs: DataFrame, length: int) -> DataFrame:
+    """All phrases of ``docs``.
 
-def _phrase_table(docs: DataFrame, length: int, places: bool) -> DataFrame:
-    """All phrases of ``docs``: ``trigger``, and if ``places`` also ``phrase``, ``doc_id``, ``start``, ``suffixes``."""
+    ``trigger`` and ``phrase`` are hashes. The phrase holds ``suffixes``
+    suffixes from byte ``start`` of the text on, and ``lead`` bytes before its
+    trigger.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, bounds in text_blocks(batch["text"]):
-                text, start, suffixes, trigger, content = _phrases(data, bounds, length)
-                columns = {"trigger": pa.array(trigger.view(np.int64))}
-                if places:
-                    columns |= {"phrase": pa.array(content.view(np.int64)), "doc_id": batch["doc_id"].take(pa.array(first + text)),
-                                "start": pa.array(start.astype(np.int32)), "suffixes": pa.array(suffixes.astype(np.int32))}
-                yield pa.RecordBatch.from_pydict(columns)
-    schema = "trigger long" + (", phrase long, doc_id long, start int, suffixes int" if places else "")
-    return docs.mapInArrow(cut, schema)
-
-
-def _suffix_table(docs: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
-    """Every suffix of the given phrases: ``trigger``, ``suffix`` (a hash of its bytes), ``doc_id`` and ``start``."""
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                text, start, suffixes, lead, trigger, content = _phrases(data, bounds, length)
+                yield _phrase_batch(trigger, content, batch["doc_id"].take(pa.array(first + text)), start, suffixes, lead)
+    return docs.mapInArrow(cut, PHRASE_SCHEMA)
+
+
+def _phrase_batch(trigger: np.ndarray, phrase: np.ndarray, doc_id: pa.Array, *places: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), doc_id, *(pa.array(p.astype(np.int32)) for p in places)],
+        names=["trigger", "phrase", "doc_id", "start", "suffixes", "lead"])
+
+
+def _pieces(docs: DataFrame, phrases: DataFrame, length: int, width: int) -> DataFrame:
+    """Cut phrases into pieces of up to ``width`` suffixes, which are phrases themselves.
+
+    Pieces are cut at multiples of ``width`` bytes before the trigger, so equal
+    suffixes lie in pieces at equal distances. The bytes that all suffixes at
+    such a distance share become the trigger of the piece: pieces that differ
+    there have no suffix in common.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["phrases"]
             owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            trigger, start, suffixes = (np.asarray(part) for part in lists.flatten().flatten())
+            trigger, start, suffixes, lead = (np.asarray(part) for part in lists.flatten().flatten())
             for first, data, bounds in text_blocks(batch["text"]):
                 own = np.flatnonzero((owner >= first) & (owner < first + len(bounds) - 1))
-                each = np.repeat(own, suffixes[own])
-                offset = np.arange(len(each)) - np.repeat(np.cumsum(suffixes[own]) - suffixes[own], suffixes[own])
-                at = start[each] + offset
-                begin = bounds[owner[each] - first] + at
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(trigger[each]), pa.array(SpanHasher(data)(begin, begin + length).view(np.int64)),
-                     batch["doc_id"].take(pa.array(owner[each])), pa.array(at.astype(np.int32))],
-                    names=["trigger", "suffix", "doc_id", "start"])
-    wanted = phrases.groupBy("doc_id").agg(F.collect_list(F.struct("trigger", "start", "suffixes")).alias("phrases"))
-    return (_with_texts(docs, wanted).select("doc_id", "text", "phrases")
-            .mapInArrow(spell, "trigger long, suffix long, doc_id long, start int"))
+                least = lead[own] - suffixes[own] + 1
+                count = lead[own] // width - least // width + 1
+                each, least = np.repeat(own, count), np.repeat(least, count)
+                nth = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
+                near = (lead[each] // width - nth) * width
+                far = np.minimum(lead[each], near + width - 1)
+                size = far - np.maximum(least, near) + 1
+                at = start[each] + lead[each] - far
+                text = bounds[owner[each] - first]
+                begin, shared = text + at, text + start[each] + lead[each] - near
+                hasher = SpanHasher(data)
+                yield _phrase_batch(mix(hasher(shared, shared + length - width + 1) ^ trigger[each].view(np.uint64)),
+                                    mix(hasher(begin, begin + size - 1 + length) + size.astype(np.uint64)),
+                                    batch["doc_id"].take(pa.array(owner[each])), at, size, far)
+    wanted = phrases.groupBy("doc_id").agg(F.collect_list(F.struct("trigger", "start", "suffixes", "lead")).alias("phrases"))
+    return _with_texts(docs, wanted).select("doc_id", "text", "phrases").mapInArrow(cut, PHRASE_SCHEMA)
 
 
 def _with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Join ``wanted`` to the texts of its documents. Others are mostly filtered out before the shuffle."""
-    wanted = reliable_checkpoint(wanted)
+    wanted = stored(wanted)
     bitmap = build_filter(wanted.select(F.xxhash64("doc_id")))
 
     @F.arrow_udf("boolean")
@@ -104,11 +126,20 @@ def _with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.where(may_be_wanted(F.xxhash64("doc_id"))).join(wanted, "doc_id")
 
 
-def _later(table: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose ``key`` also occurs at an earlier place."""
-    first = (table.groupBy(*key).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"))
-             .where("first <> last").drop("last"))
-    return table.join(first, key).where(F.struct("doc_id", "start") != F.col("first")).drop("first")
+def _later(phrases: DataFrame) -> DataFrame:
+    """The phrases that also occur at an earlier place."""
+    place = F.struct("doc_id", "start")
+    first = stored(phrases.groupBy("trigger", "phrase").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                   .where("first <> last").drop("last"))
+    return phrases.join(first, ["trigger", "phrase"]).where(place != F.col("first")).select("doc_id", "start", "suffixes")
+
+
+def _differing(phrases: DataFrame) -> DataFrame:
+    """The first of each group of equal phrases, where another phrase has the same trigger."""
+    dictionary = stored(phrases.groupBy("trigger", "phrase").agg(F.min(F.struct("doc_id", "start", "suffixes", "lead")).alias("at"))
+                        .select("trigger", "at.*"))
+    shared = stored(dictionary.groupBy("trigger").count().where("count > 1").select("trigger"))
+    return dictionary.join(shared, "trigger")
 
 
 def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -119,14 +150,14 @@ def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     byte of the same text. Strings never reach over the end of a text.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    common = _phrase_table(docs, length, places=False).groupBy("trigger").count().where("count > 1").select("trigger")
-    parse = reliable_checkpoint(_phrase_table(docs, length, places=True).join(common, "trigger"))
-    dictionary = reliable_checkpoint(parse.groupBy("trigger", "phrase").agg(
-        F.min(F.struct("doc_id", "start", "suffixes")).alias("at")).select("trigger", "phrase", "at.*"))
-    shared = dictionary.groupBy("trigger").count().where("count > 1").select("trigger")
-    suffixes = reliable_checkpoint(_suffix_table(docs, dictionary.join(shared, "trigger"), length))
-    return (_later(parse, ["trigger", "phrase"]).select("doc_id", "start", "suffixes")
-            .union(_later(suffixes, ["trigger", "suffix"]).select("doc_id", "start", F.lit(1))))
+    phrases = _phrase_table(docs, length)
+    common = stored(phrases.groupBy("trigger").count().where("count > 1").select("trigger"))
+    phrases = stored(phrases.join(common, "trigger"))
+    found = stored(_later(phrases))
+    for width in PIECE_SUFFIXES:
+        phrases = stored(_pieces(docs, _differing(phrases), length, width))
+        found = found.union(stored(_later(phrases)))
+    return found
 
 
 def _covered(spans: list[dict], length: int) -> list[tuple[int, int]]:
