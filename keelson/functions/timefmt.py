@@ -31,3 +31,8 @@ def clock_label(epoch_seconds: Column) -> Column:
     sod = F.pmod(F.floor(epoch_seconds).cast("long"), F.lit(86400))
     return F.format_string("%02d:%02d:%02d", (sod / 3600).cast("int"),
                            ((sod % 3600) / 60).cast("int"), (sod % 60).cast("int"))
+
+
+def utc_date(column: str) -> Column:
+    """Calendar date in UTC of an instant, in any session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(column) / F.lit(86_400_000_000)).cast("int"))

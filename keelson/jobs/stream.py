@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from keelson.functions.rows import combine_single_rows
 from keelson.jobs.common import fresh_dir
 from keelson.operators import dashboards, windows
-from keelson.operators.alerts import load_rules, threshold_alerts
+from keelson.operators.alerts import alert_incidents, load_rules, threshold_alerts
+from keelson.operators.funnel import session_funnel
 from keelson.operators.lateness import too_late_events
 from keelson.sources.messages import EVENT_COLUMNS, classify_messages, decode_messages, spread_for_parsing
 from keelson.sources.replay import ReplaySource
 from keelson.sources.tables import read_table
+from keelson.streaming.archive import EventArchive
 from keelson.streaming.metrics_job import MetricStreamJob, StreamLayout
 
 RECENT_CUTOFF = 1773013200.0
@@ -73,6 +75,16 @@ def threshold_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     return threshold_alerts(windows.window_metrics(_events(spark, root)), rules)
 
 
+def alert_incidents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts of consecutive windows merged into incidents."""
+    return alert_incidents(threshold_alerts_job(spark, root), load_rules(read_table(spark, root, "threshold_rules")))
+
+
+def session_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many sessions a day go from page view to cart to purchase."""
+    return session_funnel(_events(spark, root))
+
+
 def recent_metrics_job(spark: SparkSession, root: str, cutoff: float = RECENT_CUTOFF) -> DataFrame:
     return dashboards.recent_metrics(windows.window_metrics(_events(spark, root)), cutoff)
 
@@ -157,6 +169,17 @@ def stream_run_report_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(report.schema).parquet(target)
 
 
+def stream_event_archive_job(spark: SparkSession, root: str, out_dir: str | None = None,
+                             slices: int = REPLAY_SLICES) -> DataFrame:
+    """Replay the messages in arrival order into the event archive, one run per slice."""
+    base = out_dir or fresh_dir(spark, "event_archive")
+    replay = ReplaySource(read_table(spark, root, "event_messages"), f"{base}/source", slices)
+    archive = EventArchive(spark, f"{base}/archive")
+    while replay.publish_next():
+        archive.take_available(replay.stream(spark))
+    return archive.read()
+
+
 def stream_health_job(spark: SparkSession, root: str) -> DataFrame:
     """Counts of final metric rows and of distinct alerts over them, with gates."""
     job = replay_stream(spark, root, with_rules=False, outputs=("metrics", "quarantine"))
@@ -296,3 +319,32 @@ SELECT * FROM ({WINDOW_METRICS_SQL}) ORDER BY window_start DESC, metric LIMIT 50
 LATEST_ALERTS_SQL = f"""
 SELECT * FROM ({THRESHOLD_ALERTS_SQL}) ORDER BY ts DESC, metric LIMIT 100
 """
+
+ALERT_INCIDENTS_SQL = f"""
+WITH runs AS (SELECT *, ts - 60 * row_number() OVER (PARTITION BY metric ORDER BY ts) AS run FROM ({THRESHOLD_ALERTS_SQL}))
+SELECT metric, min(ts) - 60 AS started_at, max(ts) AS ended_at, count(*) AS n_windows,
+       CASE WHEN any_value(op) IN ('lt', 'le') THEN min(value) ELSE max(value) END AS worst_value,
+       any_value(runs.threshold) AS threshold
+FROM runs JOIN threshold_rules USING (metric) GROUP BY metric, run
+"""
+
+SESSION_FUNNEL_SQL = f"""
+WITH ev AS (SELECT session_id, CAST(event_time AS DATE) AS date, event_type, event_time AS t
+            FROM ({DECODE_EVENTS_SQL}) WHERE session_id IS NOT NULL),
+viewed AS (SELECT session_id, date, min(t) AS t FROM ev WHERE event_type = 'page_view' GROUP BY ALL),
+carted AS (SELECT session_id, date, min(ev.t) AS t FROM ev JOIN viewed v USING (session_id, date)
+           WHERE event_type = 'add_to_cart' AND ev.t >= v.t GROUP BY ALL),
+purchased AS (SELECT DISTINCT session_id, date FROM ev JOIN carted c USING (session_id, date)
+              WHERE event_type = 'purchase' AND ev.t >= c.t)
+SELECT date, count(*) AS n_visits, count(v.session_id) AS n_viewed, count(c.session_id) AS n_carted,
+       count(p.session_id) AS n_purchased
+FROM (SELECT DISTINCT session_id, date FROM ev) e
+LEFT JOIN viewed v USING (session_id, date) LEFT JOIN carted c USING (session_id, date)
+LEFT JOIN purchased p USING (session_id, date) GROUP BY date
+"""
+
+STREAM_EVENT_ARCHIVE_SQL = f"""
+SELECT msg_offset, event_id, user_id, session_id, event_type, event_time, CAST(event_time AS DATE) AS event_date
+FROM ({DECODE_EVENTS_SQL}) JOIN (SELECT msg_offset, arrived_at FROM event_messages) USING (msg_offset)
+QUALIFY event_id IS NULL OR row_number() OVER (PARTITION BY event_id ORDER BY arrived_at, msg_offset) = 1
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.jobs.common import fresh_dir, stable_dir
 from keelson.operators import datatests, marts, staging
+from keelson.plans.daily_marts import DailyMarts
 from keelson.plans.warehouse import warehouse_build as run_build
 from keelson.sources.loads import full_refresh_load, write_table
 from keelson.sources.tables import read_table
@@ -60,6 +61,18 @@ def dim_users_job(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return write_table(marts.dim_users(users, events, orders), target)
 
 
+def signup_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many users of each weekly signup cohort stay active, by week after signup."""
+    return marts.signup_retention(read_table(spark, root, "app_users"), read_table(spark, root, "web_events"))
+
+
+def incremental_daily_marts_job(spark: SparkSession, root: str, out_dir: str | None = None, batches: int = 4) -> DataFrame:
+    """Bring the daily marts up to date in several batches; returns the mart."""
+    daily = DailyMarts(spark, out_dir or fresh_dir(spark, "daily_marts"))
+    daily.catch_up(read_table(spark, root, "web_events"), read_table(spark, root, "shop_orders"), batches)
+    return daily.read()
+
+
 def day_snapshot_job(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
     users, events, orders = _raw(spark, root)
     return marts.day_snapshot(users, events, orders, day)
@@ -326,3 +339,20 @@ SELECT table_name, n_rows, null_rows, duplicate_keys,
        bool_and(null_rows = 0 AND duplicate_keys = 0) OVER () AS loaded
 FROM p
 """
+
+SIGNUP_RETENTION_SQL = """
+WITH users AS (SELECT user_id, min(signup_date) AS signup FROM app_users WHERE user_id IS NOT NULL GROUP BY user_id),
+sizes AS (SELECT CAST(date_trunc('week', signup) AS DATE) AS cohort_week, count(*) AS cohort_size FROM users GROUP BY 1),
+active AS (SELECT CAST(date_trunc('week', signup) AS DATE) AS cohort_week,
+                  CAST((CAST(event_ts AS DATE) - signup) // 7 AS INTEGER) AS week_number,
+                  count(DISTINCT user_id) AS n_active
+           FROM web_events JOIN users USING (user_id) WHERE CAST(event_ts AS DATE) >= signup GROUP BY 1, 2)
+SELECT cohort_week, week_number, cohort_size, n_active, n_active / cohort_size AS retention
+FROM active JOIN sizes USING (cohort_week)
+"""
+
+INCREMENTAL_DAILY_MARTS_SQL = f"""
+SELECT date, coalesce(dau, 0) AS dau, CASE WHEN n_orders IS NULL THEN 0 ELSE revenue END AS revenue,
+       coalesce(n_orders, 0) AS n_orders
+FROM ({DAILY_ACTIVE_USERS_SQL}) FULL JOIN ({REVENUE_BY_DAY_SQL}) USING (date)
+"""

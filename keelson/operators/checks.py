@@ -41,8 +41,9 @@ class CheckPlan:
     ``aggregates`` are named aggregate columns over the checked table;
     ``result`` maps a column accessor (alias -> Column over the aggregated row)
     to ``passed``, ``score``, ``detail`` and optional ``metrics`` columns.
-    ``frame`` is used instead for checks with their own plan: a one-row
-    DataFrame with ``passed``, ``score``, ``detail`` and ``metrics``.
+    ``frame`` is used instead for checks with their own plan: a DataFrame
+    with ``passed``, ``score``, ``detail`` and ``metrics``, of one row, or of
+    one row per group with the context's ``by`` columns.
     """
 
     aggregates: dict[str, Column] = field(default_factory=dict)
@@ -52,12 +53,14 @@ class CheckPlan:
 
 @dataclass(frozen=True)
 class CheckContext:
-    """What a check may need besides its table: the clock and named baselines."""
+    """What a check may need besides its table: the clock, named baselines and
+    the columns that tell groups of rows apart, if each is checked on its own."""
 
     table: str
-    now: str | None = None
+    now: str | Column | None = None
     baselines: Mapping[str, DataFrame] = field(default_factory=dict)
     cache: dict = field(default_factory=dict)
+    by: tuple[str, ...] = ()
 
 
 CheckFn = Callable[[DataFrame, CheckSpec, CheckContext], CheckPlan]
@@ -240,7 +243,7 @@ def freshness_check(df: DataFrame, spec: CheckSpec, ctx: CheckContext) -> CheckP
 
     The score is 1 up to the limit and falls linearly to 0 at twice the limit.
     ``now`` (from the params or the context) is required, so runs are
-    reproducible. A future newest value has a negative age and passes.
+    reproducible; a column gives epoch microseconds per group. A future newest value has a negative age and passes.
     """
     col = spec.column
     if not has_column(df, col):
@@ -249,12 +252,12 @@ def freshness_check(df: DataFrame, spec: CheckSpec, ctx: CheckContext) -> CheckP
     if now is None:
         raise ValueError("freshness_check needs 'now'")
     limit = float(spec.params.get("max_age_hours", 24))
-    now_us = utc_micros(str(now))
+    now_us = now if isinstance(now, Column) else F.lit(utc_micros(str(now)))
     newest = epoch_micros(col, df.schema[col].dataType)
 
     def result(a):
         latest = a("newest")
-        age = (F.lit(now_us) - latest) / F.lit(3.6e9)
+        age = (now_us - latest) / F.lit(3.6e9)
         score = (F.when(latest.isNull(), F.lit(0.0))
                  .when(age <= F.lit(limit), F.lit(1.0))
                  .when(age >= F.lit(2 * limit), F.lit(0.0))
@@ -289,23 +292,31 @@ def drift_check(df: DataFrame, spec: CheckSpec, ctx: CheckContext) -> CheckPlan:
     bins = int(spec.params.get("bins", 10))
     threshold = float(spec.params.get("threshold", 0.2))
     baseline = resolve_baseline(spec, ctx, col)
-    current = numeric_values(df, col)
+    current = numeric_values(df, col, keep=ctx.by)
     key = ("bins", _baseline_key(spec, col), bins)
     if key[1] is not None and key not in ctx.cache:
         ctx.cache[key] = baseline_bins(baseline, bins)
     cached = ctx.cache.get(key)
-    stats = drift_stats(baseline, current, bins, spec=cached)
-    if cached is not None:
+    if ctx.by and key[1] is None:
+        cached = baseline_bins(baseline, bins)
+    stats = drift_stats(baseline, current, bins, ctx.by, spec=cached)
+    if ctx.by:
+        n_b = None
+    elif cached is not None:
         n_b = df.sparkSession.range(1).select(F.lit(cached.baseline_total).cast("bigint").alias("n_baseline"))
     else:
         n_b = baseline.agg(F.count(F.lit(1)).alias("n_baseline"))
     from keelson.functions.rows import combine_single_rows
-    row = combine_single_rows(stats, n_b)
+    if ctx.by:
+        row = (df.select(*ctx.by).distinct().join(stats, list(ctx.by), "left")
+               .withColumn("n_baseline", F.lit(cached.baseline_total if cached else 0)))
+    else:
+        row = combine_single_rows(stats, n_b)
     skipped = (F.coalesce(F.col("n_current"), F.lit(0)) == 0) | (F.col("n_baseline") == 0)
     psi = F.when(~skipped, F.col("psi"))
     ks = F.when(~skipped, F.col("ks"))
     frame = row.select(
-        F.when(skipped, F.lit(True)).otherwise(F.col("psi") <= F.lit(threshold)).alias("passed"),
+        *ctx.by, F.when(skipped, F.lit(True)).otherwise(F.col("psi") <= F.lit(threshold)).alias("passed"),
         F.when(skipped, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), F.lit(1.0) - F.col("psi"))).alias("score"),
         F.when(skipped, F.lit("nothing to compare: one sample is empty")).otherwise(
             F.format_string(f"stability index %.4f, limit {threshold:g}; largest CDF gap %.4f; {bins} bins over %d baseline and %d current values",

@@ -126,3 +126,24 @@ def day_snapshot(users: DataFrame, events: DataFrame, orders: DataFrame, day: st
         orders.agg(F.count(F.lit(1)).alias("n_orders_total")),
     ).select(F.lit(start).alias("date"), "dau", "revenue", "n_orders",
              "n_users", "n_events", "n_orders_total")
+
+
+def signup_retention(users: DataFrame, events: DataFrame) -> DataFrame:
+    """``(cohort_week, week_number, cohort_size, n_active, retention)``.
+
+    Users form cohorts by the Monday of their signup week. Week 0 is a user's
+    signup day and the six days after it. Events shrink to one row per user
+    and day before they meet the users, so a heavy user joins few rows.
+    """
+    signups = (stg_users(users).groupBy("user_id").agg(F.min("signup_date").alias("signup_date"))
+               .where("user_id IS NOT NULL AND signup_date IS NOT NULL")
+               .withColumn("cohort_week", F.trunc("signup_date", "week")))
+    active_days = stg_events(events).where("user_id IS NOT NULL").select("user_id", "event_date").distinct()
+    week = F.floor(F.date_diff("event_date", "signup_date") / F.lit(7)).cast("int")
+    active = (active_days.join(signups, "user_id").where("event_date >= signup_date")
+              .groupBy("cohort_week", week.alias("week_number"))
+              .agg(F.count_distinct("user_id").alias("n_active")))
+    sizes = signups.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return active.join(sizes, "cohort_week").select(
+        "cohort_week", "week_number", "cohort_size", "n_active",
+        (F.col("n_active") / F.col("cohort_size")).alias("retention"))

@@ -37,16 +37,16 @@ def table_scores(results: DataFrame, tables: Sequence[str] | None = None) -> Dat
     return _per_table(results, tables).select("table_name", "table_score")
 
 
-def with_table_score(results: DataFrame) -> DataFrame:
+def with_table_score(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``results`` with its table's score (as in :func:`table_scores`) added to
-    every row as ``table_score``.
+    every row as ``table_score``; per group of ``by``, if given.
 
     The score is a window over the table's own result rows, one per check, so
     the checks behind ``results`` run once; a join back to an aggregate of the
     same rows would plan every check twice.
     """
     w = severity_weight(F.col("severity"))
-    table = Window.partitionBy("table_name")
+    table = Window.partitionBy("table_name", *by)
     weighted = F.sum(w * clamp_score(F.col("score"))).over(table)
     return results.withColumn("table_score", _score(weighted, F.sum(w).over(table)))
 

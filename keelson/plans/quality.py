@@ -46,16 +46,20 @@ def _result_struct(ordinal: int, table: str, spec: CheckSpec, severity: str,
     )
 
 
-def run_suite(df: DataFrame, table: str, checks: Sequence[CheckSpec], now: str | None = None,
-              baselines: Mapping[str, DataFrame] | None = None, cache: dict | None = None) -> DataFrame:
+def run_suite(df: DataFrame, table: str, checks: Sequence[CheckSpec], now: str | Column | None = None,
+              baselines: Mapping[str, DataFrame] | None = None, cache: dict | None = None,
+              by: Sequence[str] = ()) -> DataFrame:
     """One result row per check, in config order (``ordinal`` from 1).
 
+    With ``by``, every group of rows that share these columns is checked on
+    its own, all groups in one pass; ``now`` may then be a column of them.
+
     An unknown check type gives a failed result with score 0 and severity
     'warning' instead of an exception. Scores are clamped to [0, 1].
     """
     spark = df.sparkSession
     ctx = CheckContext(table=table, now=now, baselines=dict(baselines or {}),
-                       cache=cache if cache is not None else {})
+                       cache=cache if cache is not None else {}, by=tuple(by))
     aggregates: list[Column] = []
     pending = []
     frames: list[DataFrame] = []
@@ -72,16 +76,19 @@ def run_suite(df: DataFrame, table: str, checks: Sequence[CheckSpec], now: str |
         if plan.frame is not None:
             s = _result_struct(ordinal, table, spec, severity,
                                {k: F.col(k) for k in ("passed", "score", "detail", "metrics")})
-            frames.append(plan.frame.select(F.inline(F.array(s))))
+            frames.append(plan.frame.select(*by, F.inline(F.array(s))))
             continue
         prefix = f"_c{ordinal}_"
         aggregates += [col.alias(prefix + name) for name, col in plan.aggregates.items()]
         pending.append((ordinal, spec, severity, plan.result, prefix))
     if pending:
-        row = df.agg(*aggregates) if aggregates else spark.range(1)
+        if by:
+            row = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), *aggregates)
+        else:
+            row = df.agg(*aggregates) if aggregates else spark.range(1)
         structs = [_result_struct(o, table, spec, sev, result(lambda name, p=prefix: F.col(p + name)))
                    for o, spec, sev, result, prefix in pending]
-        frames.insert(0, row.select(F.inline(F.array(*structs))))
+        frames.insert(0, row.select(*by, F.inline(F.array(*structs))))
     if not frames:
         return spark.createDataFrame([], "ordinal INT, table_name STRING, column_name STRING, check_name STRING, "
                                          "passed BOOLEAN, score DOUBLE, severity STRING, detail STRING, "
@@ -122,9 +129,9 @@ def run_expectation(df: DataFrame, expectation: Mapping, now: str | None = None,
     return run_suite(df, expectation["table"], expectation_checks(expectation), now, baselines, cache)
 
 
-def scored_results(results: DataFrame) -> DataFrame:
+def scored_results(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Results with each table's score repeated on its rows; the checks run once."""
-    return with_table_score(results)
+    return with_table_score(results, by)
 
 
 def write_history(rows: DataFrame, history_dir: str) -> None:
@@ -178,3 +185,29 @@ def quality_run(suites: Sequence[tuple[DataFrame, Mapping]], run_id: str, run_ts
     summary_dir = f"{history_dir.rstrip('/')}_summaries/run={quote(run_id, safe='')}"
     run_summary(stored, tables).write.mode("overwrite").parquet(summary_dir)
     return stored, spark.read.parquet(summary_dir)
+
+
+def backfill_runs(df: DataFrame, expectation: Mapping, day: Column, baselines: Mapping[str, DataFrame],
+                  history_dir: str) -> DataFrame:
+    """Check every day of ``df`` as if its run had taken place at the midnight that ends it.
+
+    Each day is a run with an id of its own. All days share one pass over the
+    table. Results join the history; the run summaries ``(run_date,
+    total_checks, failed_checks, passed_checks, table_score)`` are stored
+    beside it and returned. Repeating the backfill writes the same rows.
+    """
+    spark, table = df.sparkSession, expectation["table"]
+    midnight = (F.unix_date("run_date") + F.lit(1)).cast("long") * F.lit(86_400_000_000)
+    results = run_suite(df.withColumn("run_date", day), table, expectation_checks(expectation), midnight,
+                        baselines, by=["run_date"])
+    run_id = F.concat(F.lit(f"{table}-"), F.col("run_date").cast("string"))
+    rows = reliable_checkpoint(scored_results(results, ["run_date"]).select(
+        "run_date", run_id.alias("run_id"), F.timestamp_micros(midnight).alias("run_ts"), "table_name", "column_name",
+        "check_name", "passed", "score", "severity", "detail", "table_score"))
+    write_history(rows, history_dir)
+    failed = F.count_if(~F.col("passed"))
+    summary_dir = f"{history_dir.rstrip('/')}_summaries/backfill={quote(table, safe='')}"
+    (rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("total_checks"), failed.alias("failed_checks"),
+                                  F.count_if("passed").alias("passed_checks"), F.max("table_score").alias("table_score"))
+     .write.mode("overwrite").parquet(summary_dir))
+    return spark.read.parquet(summary_dir)

@@ -12,6 +12,9 @@ CASES = [
     (S.window_metrics_job, S.WINDOW_METRICS_SQL, False),
     (S.hourly_window_metrics_job, S.HOURLY_WINDOW_METRICS_SQL, False),
     (S.threshold_alerts_job, S.THRESHOLD_ALERTS_SQL, False),
+    (S.alert_incidents_job, S.ALERT_INCIDENTS_SQL, False),
+    (S.session_funnel_job, S.SESSION_FUNNEL_SQL, False),
+    (S.stream_event_archive_job, S.STREAM_EVENT_ARCHIVE_SQL, False),
     (S.recent_metrics_job, S.RECENT_METRICS_SQL, True),
     (S.metric_series_job, S.METRIC_SERIES_SQL, True),
     (S.latest_metric_values_job, S.LATEST_METRIC_VALUES_SQL, False),

@@ -13,6 +13,8 @@ CASES = [
     (W.revenue_by_day_job, W.REVENUE_BY_DAY_SQL),
     (W.user_event_rollup_job, W.USER_EVENT_ROLLUP_SQL),
     (W.user_order_rollup_job, W.USER_ORDER_ROLLUP_SQL),
+    (W.signup_retention_job, W.SIGNUP_RETENTION_SQL),
+    (W.incremental_daily_marts_job, W.INCREMENTAL_DAILY_MARTS_SQL),
     (W.day_snapshot_job, W.DAY_SNAPSHOT_SQL),
     (W.test_not_null_job, W.TEST_NOT_NULL_SQL),
     (W.test_unique_job, W.TEST_UNIQUE_SQL),
