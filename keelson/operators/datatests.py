@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from keelson.functions.text import normalize_category
 from keelson.operators.joins import hot_keys, split_skew_join
 from keelson.operators.staging import stg_events
+from keelson.sources.tables import query_scan
 
 PLANS = ("free", "pro", "enterprise")
 EVENT_TYPES = ("page_view", "click", "signup", "purchase")
@@ -175,4 +176,4 @@ def custom_sql_test(spark: SparkSession, sql: str, models: Mapping[str, DataFram
     """Run user SQL over named models; ``{name}`` in the text refers to a model and
     ``:name`` to a variable. Used as a model, or as a test that passes when it
     returns no rows."""
-    return spark.sql(sql, args=dict(variables) if variables else None, **dict(models))
+    return query_scan(spark, sql, dict(variables or {}), **models)

@@ -196,11 +196,7 @@ def quantile_edges(baseline: DataFrame, bins: int = 10, x: str = "x",
         f, c = math.floor(h), math.ceil(h)
         xf, xc = at(f), at(c)
         edges.append(xf + (h - f) * (xc - xf))
-    unique = sorted(set(edges))
-    if len(unique) < 2:
-        unique = [unique[0] - 0.5, unique[0] + 0.5]
-    unique[0], unique[-1] = -math.inf, math.inf
-    return tuple(unique)
+    return (-math.inf, *sorted(set(edges))[1:-1], math.inf)
 
 
 def assign_bin(value: Column, inner_edges: Sequence[float]) -> Column:

@@ -32,14 +32,21 @@ def split_skew_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "lef
     ``1 / min_share`` of them). The remaining rows take an ordinary join, where
     Spark broadcasts the lookup only if its measured size is under the
     broadcast threshold and otherwise shuffles both sides. The two halves are
-    unioned; every row of ``big`` lands in exactly one of them (NULL keys go
-    with the cold half).
+    unioned; every row of ``big`` lands in exactly one of them. Rows with a NULL
+    key match nothing: a left join appends them as they are, so they never
+    meet in one task. ``how`` is 'left' or 'inner'.
     """
+    if how not in ("left", "inner"):
+        raise ValueError("how must be 'left' or 'inner'")
     if hot is None:
         hot = hot_keys(big, key, min_share)
-    if not hot:
-        return big.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_part = big.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    cold_part = big.where(~is_hot | F.col(key).isNull()).join(lookup.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    keyed = big.where(F.col(key).isNotNull())
+    if hot:
+        is_hot = F.col(key).isin(hot)
+        joined = (keyed.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
+                  .unionByName(keyed.where(~is_hot).join(lookup.where(~is_hot), key, how)))
+    else:
+        joined = keyed.join(lookup, key, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(big.where(F.col(key).isNull()), allowMissingColumns=True)

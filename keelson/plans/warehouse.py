@@ -15,14 +15,15 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.rows import combine_single_rows
 from keelson.operators import marts
 from keelson.operators.datatests import (EVENT_TYPES, ORDER_STATUSES, PLANS)
 from keelson.operators.staging import stg_events, stg_orders, stg_users
 from keelson.session import reliable_checkpoint
-from keelson.sources.loads import RAW_SCHEMAS, constraint_profile, typed
+from keelson.sources.loads import RAW_SCHEMAS, constraint_profile, typed, write_view
 
 MODELS = ("load", "stg_users", "stg_events", "stg_orders", "daily_active_users", "revenue_by_day", "dim_users")
 REPORT_SCHEMA = "model STRING, status STRING, n_rows BIGINT, failed_tests BIGINT"
@@ -30,28 +31,29 @@ REPORT_SCHEMA = "model STRING, status STRING, n_rows BIGINT, failed_tests BIGINT
 
 @dataclass
 class ModelTest:
-    """A named test over a model: a DataFrame of violations (no rows passes)."""
+    """A named test over a model: a condition that no row may meet, or a
+    DataFrame of violations that must be empty."""
 
     name: str
-    violations: Callable[[DataFrame], DataFrame]
+    broken: Column | None = None
+    violations: Callable[[DataFrame], DataFrame] | None = None
 
 
 def not_null(column: str) -> ModelTest:
-    return ModelTest(f"not_null({column})", lambda df: df.where(F.col(column).isNull()))
+    return ModelTest(f"not_null({column})", F.col(column).isNull())
 
 
 def unique(column: str) -> ModelTest:
-    return ModelTest(f"unique({column})", lambda df: df.where(F.col(column).isNotNull())
+    return ModelTest(f"unique({column})", violations=lambda df: df.where(F.col(column).isNotNull())
                      .groupBy(column).count().where(F.col("count") > 1))
 
 
 def accepted(column: str, values) -> ModelTest:
-    return ModelTest(f"accepted_values({column})", lambda df: df.where(
-        F.col(column).isNotNull() & ~F.col(column).isin(list(values))).select(column).distinct())
+    return ModelTest(f"accepted_values({column})", ~F.col(column).isin(list(values)))
 
 
 def at_least(column: str, minimum=0) -> ModelTest:
-    return ModelTest(f"accepted_range({column})", lambda df: df.where(F.col(column) < F.lit(minimum)))
+    return ModelTest(f"accepted_range({column})", F.col(column) < F.lit(minimum))
 
 
 def related(column: str, parent: Callable[[], DataFrame], parent_column: str) -> ModelTest:
@@ -59,15 +61,17 @@ def related(column: str, parent: Callable[[], DataFrame], parent_column: str) ->
         keys = df.where(F.col(column).isNotNull()).groupBy(column).count()
         parents = parent().select(F.col(parent_column).alias(column)).distinct()
         return keys.join(parents, column, "left_anti")
-    return ModelTest(f"relationships({column})", violations)
+    return ModelTest(f"relationships({column})", violations=violations)
 
 
 def count_failures(df: DataFrame, tests: list[ModelTest]) -> tuple[int, int]:
-    """``(row_count, failing_tests)`` with one job for the count and one small
-    job per test; each test reads at most one violating row."""
-    n_rows = df.count()
-    failed = sum(1 for t in tests if t.violations(df).limit(1).count() > 0)
-    return n_rows, failed
+    """``(row_count, failing_tests)`` from one job. One pass over the rows counts
+    them and settles all tests of single rows."""
+    rows = df.agg(F.count(F.lit(1)).alias("n_rows"),
+                  *[F.count_if(t.broken).alias(t.name) for t in tests if t.broken is not None])
+    others = [t.violations(df).agg(F.count(F.lit(1)).alias(t.name)) for t in tests if t.violations]
+    counts = combine_single_rows(rows, *others).first().asDict()
+    return counts["n_rows"], sum(counts[t.name] > 0 for t in tests)
 
 
 def warehouse_build(spark: SparkSession, raw: Mapping[str, DataFrame], warehouse_dir: str) -> DataFrame:
@@ -101,7 +105,7 @@ def warehouse_build(spark: SparkSession, raw: Mapping[str, DataFrame], warehouse
         "stg_orders": stg_orders(stored["shop_orders"]),
     }
     for name, df in staging.items():
-        df.createOrReplaceTempView(name)
+        write_view(df, name)
 
     def users_view() -> DataFrame:
         return spark.table("stg_users")

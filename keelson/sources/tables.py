@@ -1,20 +1,9 @@
-"""Declared table sources.
-
-A ``SourceCatalog`` maps table names to files under one root. Reading an
-undeclared name is an error, so a typo fails at plan time rather than producing
-an empty mart.
-"""
+"""Tables stored as Parquet below one root folder, and SQL over named DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
-WAREHOUSE_TABLES = ("app_users", "web_events", "shop_orders")
-STREAM_TABLES = ("event_messages", "threshold_rules")
-QUALITY_TABLES = ("orders_clean", "orders_drifted", "check_results")
-
 
 def table_path(root: str, name: str) -> str:
     """Location of a table stored as ``<root>/<name>.parquet``."""
@@ -26,25 +15,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-class SourceCatalog:
-    """A set of declared tables below one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str, declared: Iterable[str]):
-        self.spark = spark
-        self.root = root
-        self.declared = tuple(declared)
-
-    def table(self, name: str) -> DataFrame:
-        if name not in self.declared:
-            raise KeyError(f"table {name!r} is not a declared source; declared: {self.declared}")
-        return read_table(self.spark, self.root, name)
-
-    def register_views(self) -> None:
-        """Expose every declared table as a temporary view of the same name."""
-        for name in self.declared:
-            self.table(name).createOrReplaceTempView(name)
-
-
 def query_scan(spark: SparkSession, sql: str, params: dict | None = None, **frames: DataFrame) -> DataFrame:
     """Run a SELECT with bound parameters over named DataFrames.
 
