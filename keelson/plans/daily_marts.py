@@ -49,7 +49,7 @@ class DailyMarts:
         users = stg_events(events).select("user_id", F.col("event_date").alias("date")).distinct()
         done = completed_orders(orders).select("order_id", "amount", F.col("order_date").alias("date"))
         for name, rows in (("users", users), ("orders", done)):
-            rows.write.mode("overwrite").partitionBy("date").parquet(f"{self.folder}/{name}/batch={batch}")
+            rows.hint("rebalance", F.col("date")).write.mode("overwrite").partitionBy("date").parquet(f"{self.folder}/{name}/batch={batch}")
         all_users, all_orders = self._read("users", USERS_SCHEMA), self._read("orders", ORDERS_SCHEMA)
         this_batch = F.col("batch") == batch
         touched = all_users.where(this_batch).select("date").union(all_orders.where(this_batch).select("date")).distinct()
