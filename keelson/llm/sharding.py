@@ -2,8 +2,9 @@
 
 Documents with equal texts are linked. Balanced label propagation starts from
 shards drawn by hash and moves linked documents, round by round, to the shard
-where most of their neighbours are, as long as that shard has room. The
-documents without links then even out the sizes.
+where most of their neighbours are, as long as that shard has room. Texts that
+are still apart then are dealt out whole, and the documents without links even
+out the sizes.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from keelson.llm.distributed import broadcast_if_small, running_total
 from keelson.session import reliable_checkpoint
 
 ROW_OVERHEAD = 16
+#: A text dealt out whole may take a shard above its equal part by one in so many bytes.
+EVEN_TO = 100
 TEXT = ["text_hash", "text_crc32", "size"]
 
 
@@ -34,21 +37,28 @@ def propagate(pieces: DataFrame, capacity: int, n_shards: int, rounds: int) -> D
     """Gather the pieces of each group of linked documents on few shards.
 
     A piece is all documents of one text that started on one shard: at most
-    ``n_shards`` rows per text. In each round, a piece moves to the shard with
-    the most of its text among those with room, and only if more of the text
-    is there than where it is. Moves beyond a shard's room wait. Ends after
-    ``rounds`` rounds, or when nothing moves.
+    ``n_shards`` rows per text. In each round, the pieces of a text that fits
+    on one shard move to the shard with the most of it among those with room
+    for all the rest. A piece of a larger text moves to the shard with the most
+    of it among those with any room, and only if more of the text is there than
+    where it is. Equal shards are told apart by a hash, so that texts spread
+    over all of them. Moves beyond a shard's room wait. Ends after ``rounds``
+    rounds, or when nothing moves.
     """
     count = pieces.count()
     of_text = Window.partitionBy(*TEXT)
     for _ in range(rounds if count else 0):
         room = [max(0, capacity - load) for load in _per_shard(pieces, "bytes", n_shards)]
-        here = F.sum("bytes").over(Window.partitionBy(*TEXT, "shard"))
-        open_shard = F.when(_lookup(F.col("shard"), room) > 0, F.struct("here", -F.col("shard")))
-        wishes = (pieces.withColumn("here", here).withColumn("best", F.max(open_shard).over(of_text))
-                  .withColumn("wish", -F.col("best.col2"))
-                  .withColumn("moves", F.coalesce(F.struct("here", -F.col("shard")) < F.col("best"), F.lit(False))))
-        wishes = reliable_checkpoint(wishes.drop("here", "best"))
+        wishes = (pieces.withColumn("here", F.sum("bytes").over(Window.partitionBy(*TEXT, "shard")))
+                  .withColumn("whole", F.sum("bytes").over(of_text))
+                  .withColumn("spot", F.struct("here", F.xxhash64(*TEXT, "shard").alias("draw"), "shard")))
+        one_shard = F.col("whole") <= capacity
+        needed = F.when(one_shard, F.col("whole") - F.col("here")).otherwise(1)
+        open_spot = F.when(_lookup(F.col("shard"), room) >= needed, F.col("spot"))
+        wishes = (wishes.withColumn("best", F.max(open_spot).over(of_text)).withColumn("wish", F.col("best.shard"))
+                  .withColumn("moves", F.coalesce(F.when(one_shard, F.col("wish") != F.col("shard"))
+                                                  .otherwise(F.col("spot") < F.col("best")), F.lit(False))))
+        wishes = reliable_checkpoint(wishes.drop("here", "whole", "spot", "best"))
         movers = running_total(wishes.where("moves"), ["wish"], F.col("bytes"), [*TEXT, "start"], count, "ahead")
         fits = F.col("ahead") + F.col("bytes") <= _lookup(F.col("wish"), room)
         moved = movers.withColumn("fits", fits)
@@ -72,6 +82,15 @@ def _fill(loads: list[int], amount: int) -> list[float]:
     return [max(0.0, level - load) for load in loads]
 
 
+def _in_classes(df: DataFrame, order: list[str], rows: int) -> DataFrame:
+    """Add what ``even_out`` needs to ``df``, which has a ``class``."""
+    return reliable_checkpoint(running_total(df, ["class"], F.col("size"), order, rows, "ahead"))
+
+
+def _size_class(size: str) -> Column:
+    return F.floor(F.log2(size) / 2).cast("int")
+
+
 def even_out(free: DataFrame, loads: list[int], n_shards: int) -> Column:
     """A ``shard`` for each row of ``free``, so that all shards end near the same load.
 
@@ -94,6 +113,37 @@ def even_out(free: DataFrame, loads: list[int], n_shards: int) -> Column:
     return shard
 
 
+def deal_whole(pieces: DataFrame, capacity: int, n_shards: int, rows: int) -> DataFrame:
+    """The pieces that have a place, after texts still apart were dealt out whole.
+
+    A text that fits on one shard but lies on several, or beyond the capacity
+    of its own, goes as one unit to the shards that are lowest. Pieces without
+    a place are those of texts that exceed the room there, or any shard.
+    """
+    of_text = Window.partitionBy(*TEXT)
+    order = [*TEXT, "start"]
+    placed = running_total(pieces, ["shard"], F.col("bytes"), order, rows, "ahead")
+    fits = F.col("ahead") + F.col("bytes") <= capacity
+    apart = (F.min("shard").over(of_text) != F.max("shard").over(of_text)) | ~F.min("fits").over(of_text)
+    placed = reliable_checkpoint(placed.withColumn("fits", fits).withColumn(
+        "loose", (F.sum("bytes").over(of_text) <= capacity) & apart).select(*order, "bytes", "shard", "fits", "loose"))
+    settled = placed.where("fits and not loose").select(*order, "bytes", "shard")
+    loose = placed.where("loose").select(*order, "bytes")
+    if loose.isEmpty():
+        return settled
+    units = (loose.withColumnRenamed("size", "text_size").groupBy("text_hash", "text_crc32", "text_size")
+             .agg(F.sum("bytes").alias("size")).withColumn("class", _size_class("size")))
+    unit = ["text_hash", "text_crc32", "text_size"]
+    units = _in_classes(reliable_checkpoint(units), unit, rows)
+    loads = _per_shard(settled, "bytes", n_shards)
+    dealt = reliable_checkpoint(units.select(*unit, F.col("size").alias("bytes"), even_out(units, loads, n_shards).alias("shard")))
+    room = [capacity + capacity // EVEN_TO - load for load in loads]
+    dealt = (running_total(dealt, ["shard"], F.col("bytes"), unit, rows, "ahead")
+             .where(F.col("ahead") + F.col("bytes") <= _lookup(F.col("shard"), room))
+             .select("text_hash", "text_crc32", F.col("text_size").alias("size"), "shard"))
+    return reliable_checkpoint(settled.union(loose.join(dealt, TEXT).select(*order, "bytes", "shard")))
+
+
 def assign_shards(docs: DataFrame, n_shards: int = 40, rounds: int = 4, seed: int = 42) -> DataFrame:
     """Assign every row of ``docs`` to one of ``n_shards`` shards of near-equal size.
 
@@ -114,14 +164,12 @@ def assign_shards(docs: DataFrame, n_shards: int = 40, rounds: int = 4, seed: in
     linked = (per_text.withColumn("copies", F.sum("n").over(Window.partitionBy(*TEXT))).where("copies > 1")
               .select(*TEXT, "start", "bytes", F.col("start").alias("shard")))
     pieces = propagate(reliable_checkpoint(linked), capacity, n_shards, rounds)
-    placed = running_total(reliable_checkpoint(pieces), ["shard"], F.col("bytes"), [*TEXT, "start"], total["rows"], "ahead")
-    placed = reliable_checkpoint(placed.where(F.col("ahead") + F.col("bytes") <= capacity).select(*TEXT, "start", "bytes", "shard"))
+    placed = deal_whole(reliable_checkpoint(pieces), capacity, n_shards, total["rows"])
 
     dealt = reliable_checkpoint(
         rows.join(broadcast_if_small(placed.drop("bytes")), [*TEXT, "start"], "left")
-        .withColumn("class", F.floor(F.log2("size") / 2).cast("int")))
-    free = reliable_checkpoint(running_total(dealt.where("shard is null").drop("shard"), ["class"], F.col("size"),
-                                             ["text_hash", "doc_id"], total["rows"], "ahead"))
+        .withColumn("class", _size_class("size")))
+    free = _in_classes(dealt.where("shard is null").drop("shard"), ["text_hash", "doc_id"], total["rows"])
     columns = ["doc_id", "size", "text_crc32", "text_hash", "shard"]
     evened = free.withColumn("shard", even_out(free, _per_shard(placed, "bytes", n_shards), n_shards)).select(*columns)
     everywhere = reliable_checkpoint(dealt.where("shard is not null").select(*columns).union(evened))

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -52,6 +53,18 @@ def test_shards_are_even_and_keep_equal_texts_together(documents):
     assert all(len(s) == 1 for s in shards.values())
 
 
+@pytest.mark.parametrize("groups, copies, single", [(1_200, 5, 14_000), (3_000, 2, 0)])
+def test_many_small_groups_stay_whole(spark, groups, copies, single):
+    rows = spark.range(groups * copies + single).select(F.col("id").alias("doc_id"), F.when(
+        F.col("id") < groups * copies, F.col("id") % groups).otherwise(F.col("id")).alias("text_id"))
+    docs = rows.select("doc_id", F.repeat(F.concat("text_id", F.lit(" ")), (20 + F.col("text_id") % 50).cast("int")).alias("text"))
+    dealt = assign_shards(docs, n_shards=40).join(rows, "doc_id")
+    split = dealt.groupBy("text_id").agg(F.count_distinct("shard").alias("shards")).where("shards > 1")
+    assert split.count() == 0
+    loads = [r["load"] for r in dealt.groupBy("shard").agg(F.sum("size").alias("load")).collect()]
+    assert len(loads) == 40 and max(loads) < 1.05 * min(loads)
+
+
 def test_one_text_in_all_rows_still_fills_all_shards(documents):
     loads = Counter(r["shard"] for r in assign_shards(documents(["same text"] * 400), n_shards=8).collect())
     assert len(loads) == 8 and max(loads.values()) - min(loads.values()) <= 2
