@@ -3,7 +3,8 @@
 E-mail and IP addresses, payment cards and phone numbers have a form of their
 own. Other words reveal them by company: if a word is found almost only next to
 one address, whoever reads the word knows the address. How much a word tells is
-estimated from the whole corpus, and words above a threshold are masked too.
+estimated from the whole corpus, and words above a threshold are masked too,
+wherever they stand: a text without the address is where they give it away.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ KINDS = ("email", "ip", "card", "phone", "term")
 NEARBY = 8
 #: A word is masked if it tells at least this share of what the entity itself tells, seen in so many different contexts.
 DISCLOSURE, LEAST_CONTEXTS = 0.8, 3
+#: A task adds up its counts of so many terms before it hands them on.
+HELD_TERMS = 1 << 18
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
@@ -76,7 +79,7 @@ def _hash(value: str) -> int:
 
 _ENTITIES = pa.list_(pa.struct([
     ("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32()), ("value", pa.int64()), ("context", pa.int64()),
-    ("nearby", pa.list_(pa.struct([("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])))]))
+    ("nearby", pa.list_(pa.int64()))]))
 
 
 def _with_context(text: str, entity: tuple[int, int, int], entities: list[tuple[int, int, int]]) -> dict:
@@ -87,7 +90,7 @@ def _with_context(text: str, entity: tuple[int, int, int], entities: list[tuple[
     free = [w for w in words if not any(s < w[2] and w[1] < e for s, e, _ in entities)]
     return {"start": start, "end": end, "kind": kind, "value": _hash(text[start:end].lower()),
             "context": _hash(" ".join(w[0] for w in words).lower()),
-            "nearby": [{"term": _term(word), "start": a, "end": b} for word, a, b in free]}
+            "nearby": [_term(word) for word, _, _ in free]}
 
 
 def _term(word: str) -> int:
@@ -107,7 +110,15 @@ def _entity_table(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rows, _ENTITIES)], names=["doc_id", "entities"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         find, "doc_id long, entities array<struct<start: int, end: int, kind: int, value: long, context: long,"
-              " nearby: array<struct<term: long, start: int, end: int>>>>")
+              " nearby: array<long>>>")
+
+
+def _add_up(values: np.ndarray, counts: np.ndarray, more: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values and their counts, after each value in ``more`` counted once more."""
+    found, place = np.unique(np.concatenate([values, *more]), return_inverse=True)
+    total = np.bincount(place[len(values):], minlength=len(found))
+    total[place[:len(values)]] += counts
+    return found, total
 
 
 def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -115,19 +126,58 @@ def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
     bitmap = build_filter(terms)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, counts, waiting = np.zeros(0, np.int64), np.zeros(0, np.int64), []
         for batch in batches:
             for _, data, bounds in text_blocks(batch["text"]):
                 data = LOWER[data]
                 starts, ends, text = word_spans(data, bounds, PUNCTUATION)
                 hashes = SpanHasher(data)(starts, ends)
                 kept = may_contain(bitmap, hashes)
-                once = np.unique(np.stack([text[kept], hashes[kept].view(np.int64)]), axis=1)[1]
-                values, counts = np.unique(once, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], names=["term", "documents"])
+                waiting.append(np.unique(np.stack([text[kept], hashes[kept].view(np.int64)]), axis=1)[1])
+                if sum(map(len, waiting)) >= HELD_TERMS:
+                    values, counts = _add_up(values, counts, waiting)
+                    waiting = []
+                    if len(values) >= HELD_TERMS:
+                        yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], names=["term", "documents"])
+                        values, counts = values[:0], counts[:0]
+        values, counts = _add_up(values, counts, waiting)
+        yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], names=["term", "documents"])
     return (docs.select("text").mapInArrow(scan, "term long, documents long")
             .groupBy("term").agg(F.sum("documents").alias("documents")).join(terms, "term"))
 
 
+def _outside(text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of the words from ``starts`` to ``ends`` share no character with an entity of ``text``."""
+    entities = np.array([e[:2] for e in find_entities(text)], dtype=np.int64).reshape(-1, 2)
+    reach = np.concatenate([[0], np.maximum.accumulate(entities[:, 1])])
+    return reach[np.searchsorted(entities[:, 0], ends)] <= starts
+
+
+def _places(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of every occurrence of ``terms`` outside of entities, in code points."""
+    bitmap = build_filter(terms)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, bounds in text_blocks(batch["text"]):
+                starts, ends, text = word_spans(data, bounds, PUNCTUATION)
+                hashes = SpanHasher(LOWER[data])(starts, ends)
+                kept = may_contain(bitmap, hashes)
+                if not len(kept):
+                    continue
+                points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+                text, hashes = text[kept], hashes[kept]
+                starts, ends = (points[side[kept]] - points[bounds[text]] for side in (starts, ends))
+                rows, begin = np.unique(text, return_index=True)
+                free = np.concatenate([_outside(batch["text"][first + int(row)].as_py(), starts[a:b], ends[a:b])
+                                       for row, a, b in zip(rows, begin, [*begin[1:], len(text)])])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(first + text[free])), pa.array(hashes[free].view(np.int64)),
+                     pa.array(starts[free], pa.int32()), pa.array(ends[free], pa.int32())], names=["doc_id", "term", "start", "end"])
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, term long, start int, end int")
+    return found.join(broadcast_if_small(terms), "term").drop("term")
+
+
 def disclosing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
     """``value`` and ``term`` where seeing the term tells which entity is near.
 
@@ -139,7 +189,7 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
     """
     each = entities.select("doc_id", F.explode("entities").alias("e")).select("doc_id", "e.*")
     together = reliable_checkpoint(
-        each.select("doc_id", "value", "context", F.explode("nearby.term").alias("term"))
+        each.select("doc_id", "value", "context", F.explode("nearby").alias("term"))
         .groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("together"))
         .where(F.col("contexts") >= LEAST_CONTEXTS))
     with_value = each.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value"))
@@ -155,15 +205,13 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; null counts as an empty text.
     Returns one row per row: ``doc_id``, ``entities`` (addresses and numbers)
-    and ``spans`` (these and the words that disclose them), both arrays of
-    ``start``, ``kind`` (a number into ``KINDS``) and ``end`` in code points,
-    in this order. Rows that repeat an id share the words found for it.
+    and ``spans`` (these and every word that discloses one of any document),
+    both arrays of ``start``, ``kind`` (a number into ``KINDS``) and ``end`` in
+    code points, in this order. Rows that repeat an id share the words found for it.
     """
     entities = reliable_checkpoint(_entity_table(docs))
-    disclosing = reliable_checkpoint(disclosing_terms(docs, entities))
-    near = (entities.select("doc_id", F.explode("entities").alias("e")).select("doc_id", "e.value", F.explode("e.nearby").alias("word"))
-            .select("doc_id", "value", "word.*"))
-    terms = (near.join(broadcast_if_small(disclosing), ["value", "term"])
+    disclosing = reliable_checkpoint(disclosing_terms(docs, entities).select("term").distinct())
+    terms = (_places(docs, disclosing)
              .groupBy("doc_id").agg(F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("terms")))
     base = F.transform("entities", lambda e: F.struct(e["start"].alias("start"), e["kind"].alias("kind"), e["end"].alias("end")))
     return (entities.select("doc_id", base.alias("entities")).join(terms, "doc_id", "left")

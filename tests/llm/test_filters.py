@@ -45,6 +45,18 @@ def test_words_that_disclose_an_address_are_masked(documents):
     assert not any("[" in m for m in masked[5:45]) and masked[45] is None
 
 
+def test_disclosing_words_are_masked_away_from_their_address(documents):
+    # Made up for the test: the address belongs to nobody.
+    told = [f"{' '.join(words(k, 12))} captain {' '.join(words(k + 50, 2))} jo@sea.example.org" for k in range(12)]
+    alone = ["Grüße, Captain! " + " ".join(words(77, 30)), f"captain {' '.join(words(78, 30))} captain@sky.example.org"]
+    docs = documents([*told, *alone, *(" ".join(words(k, 30)) for k in range(100, 400))])
+    found = {r["doc_id"]: [(s["start"], KINDS[s["kind"]], s["end"]) for s in r["spans"]] for r in personal_data(docs).collect()}
+    assert found[12] == [(7, "term", 14)]
+    at = len(alone[1]) - len("captain@sky.example.org")
+    assert found[13] == [(0, "term", 7), (at, "email", len(alone[1]))]
+    assert not any(found[k] for k in range(14, 314))
+
+
 def test_toxicity_is_learnt_and_located(spark, documents):
     # Made up for the test: "grumblefish" plays the insult.
     texts = [" ".join(words(k, 20)) + ". " + ("You grumblefish. " if k % 4 == 0 else "") + " ".join(words(k + 999, 20)) for k in range(400)]
