@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import (chat, decontamination, exact_dedup, mixing, personal_data, quality, repeats, sharding, simhash,
-                         toxicity)
+from keelson.llm import (chat, decontamination, exact_dedup, mixing, personal_data, quality, repeats, runs, sharding, simhash,
+                         token_files, toxicity, whitening)
 from keelson.llm.labels import held_out
+from keelson.session import new_run_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,3 +79,42 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
               for k, name in enumerate(personal_data.KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(personal_data.spans_text(F.col("entities")).cast("binary"), 256).alias("base_sha256"),
                         personal_data.spans_text(F.col("spans")).alias("spans"))
+
+
+def token_ids(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document in token files written for training.
+
+    ``tokenizer`` is the path of a tokenizer file that drops white space; by
+    default it is looked up in the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        content = file.read()
+    folder = new_run_dir(spark, "token_files")
+    token_files.write_token_files(_table(spark, root, "documents"), folder, content, end_id=2, by_word=True)
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str, components: int = 32) -> DataFrame:
+    """Every embedding on up to 32 principal components of variance one, one row per component."""
+    vectors = whitening.usable_vectors(_table(spark, root, "embeddings"), "embedding")
+    model = whitening.fit_whitening(vectors, components=components)
+    error = whitening.identity_error(vectors, model)
+    explained = F.array(*[F.lit(float(v / model.trace)) for v in model.variances]).cast("array<double>")
+    return (whitening.whiten(vectors, model).select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The runs of every document, the one with the most copies of its period, and checksums of all runs and of what is left."""
+    def more_copies(a, b):
+        ahead = a["length"] * b["period"] - b["length"] * a["period"]
+        return F.when(ahead > 0, -1).when(ahead < 0, 1).when(a["start"] != b["start"], F.signum(a["start"] - b["start"]).cast("int")).otherwise(
+            F.signum(a["period"] - b["period"]).cast("int"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    most = F.col("most")
+    return (runs.collapse_runs(docs).withColumn("most", F.get(F.array_sort("runs", more_copies), F.lit(0)))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), most["start"].alias("start"), most["length"].alias("length"),
+                    most["period"].alias("period"), F.floor(1000 * most["length"] / most["period"]).alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+                    F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")))
