@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from keelson.jobs.common import fresh_dir, stable_dir
 from keelson.operators import datatests, marts, staging
 from keelson.plans.daily_marts import DailyMarts
+from keelson.plans.day_summaries import ActiveUserSummaries, AmountSummaries
 from keelson.plans.warehouse import warehouse_build as run_build
 from keelson.sources.loads import full_refresh_load, write_table
+from keelson.sources.messages import encode_events, encode_rows
 from keelson.sources.tables import read_table
 
 REPORT_DAY = "2026-03-11"
@@ -73,6 +75,20 @@ def incremental_daily_marts_job(spark: SparkSession, root: str, out_dir: str | N
     return daily.read()
 
 
+def rolling_active_users_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Weekly and monthly active users of every day, from one stored summary per day."""
+    summaries = ActiveUserSummaries(spark, out_dir or fresh_dir(spark, "active_users"))
+    summaries.add(read_table(spark, root, "web_events"))
+    return summaries.rolling()
+
+
+def rolling_amount_drift_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Each day's order amounts against the seven days before, from one stored summary per day."""
+    summaries = AmountSummaries(spark, out_dir or fresh_dir(spark, "amounts"))
+    summaries.add(read_table(spark, root, "shop_orders"))
+    return summaries.drift()
+
+
 def day_snapshot_job(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
     users, events, orders = _raw(spark, root)
     return marts.day_snapshot(users, events, orders, day)
@@ -155,13 +171,20 @@ def warehouse_build_job(spark: SparkSession, root: str, out_dir: str | None = No
 def encode_events_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publish web events as keyed JSON messages into a folder sink; returns the
     written messages."""
-    from keelson.sources.messages import encode_events
-
     target = out_dir or fresh_dir(spark, "encoded_events")
     encode_events(read_table(spark, root, "web_events")).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select("key", F.col("value"))
 
 
+def publish_raw_tables_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish users, events and orders as keyed JSON messages, one topic folder per table; returns all messages."""
+    target = out_dir or fresh_dir(spark, "published_tables")
+    for name in ("app_users", "web_events", "shop_orders"):
+        table = read_table(spark, root, name)
+        encode_rows(table, key=table.columns[0]).write.mode("overwrite").parquet(f"{target}/topic={name}")
+    return spark.read.schema("key STRING, value STRING, topic STRING").parquet(target).select("topic", "key", "value")
+
+
 # ------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under
 # their own names. Tests compare each job with its statement.

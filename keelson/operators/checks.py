@@ -285,10 +285,11 @@ def drift_check(df: DataFrame, spec: CheckSpec, ctx: CheckContext) -> CheckPlan:
 
     col = spec.column
     spark = df.sparkSession
-    schema = "passed BOOLEAN, score DOUBLE, detail STRING, metrics MAP<STRING,DOUBLE>"
     if not has_column(df, col):
-        return CheckPlan(frame=spark.createDataFrame(
-            [(False, 0.0, f"{ctx.table} has no column {col}", {})], schema))
+        failed = (F.lit(False).alias("passed"), F.lit(0.0).alias("score"), F.lit(f"{ctx.table} has no column {col}").alias("detail"),
+                  metrics_map().alias("metrics"))
+        groups = df.select(*ctx.by).distinct() if ctx.by else spark.range(1)
+        return CheckPlan(frame=groups.select(*ctx.by, *failed))
     bins = int(spec.params.get("bins", 10))
     threshold = float(spec.params.get("threshold", 0.2))
     baseline = resolve_baseline(spec, ctx, col)

@@ -48,3 +48,13 @@ def stg_orders(orders: DataFrame) -> DataFrame:
         F.col("order_ts").cast("timestamp_ntz").cast("date").alias("order_date"),
         normalize_category("status").alias("status"),
     )
+
+
+#: The same views for a catalogue, which stores SQL text. ``{raw}`` is the schema of the raw tables.
+STAGING_VIEWS = {
+    "stg_users": "SELECT user_id, signup_date, lower(trim(country)) AS country, lower(trim(plan)) AS plan FROM {raw}.app_users",
+    "stg_events": "SELECT event_id, user_id, lower(trim(event_type)) AS event_type, event_ts, CAST(event_ts AS DATE) AS event_date, "
+                  "trim(session_id) AS session_id FROM {raw}.web_events",
+    "stg_orders": "SELECT order_id, user_id, amount, order_ts, CAST(order_ts AS DATE) AS order_date, lower(trim(status)) AS status "
+                  "FROM {raw}.shop_orders",
+}

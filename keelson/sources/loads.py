@@ -2,21 +2,23 @@
 
 Every input is validated before anything is written: NOT NULL on every
 column and a primary key on the first column. If any table violates a
-constraint, nothing is written, so the previous raw tables stay as they were.
-Otherwise each table is cast to its declared schema and overwrites its
-previous contents; a rerun with the same input gives the same state.
-Parquet offers no multi-table transaction, so a crash between two table
-writes needs a rerun, which is safe because the load is idempotent.
+constraint, nothing is written. Otherwise all tables are cast to their declared
+schemas, written as a new version and shown to readers in one step (see
+:mod:`keelson.sources.versions`). A load that stops between two tables leaves
+readers on the previous ones, and a rerun completes it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson.functions.rows import combine_single_rows
+from keelson.sources.versions import VersionedTables
+
 RAW_SCHEMAS: dict[str, str] = {
     "app_users": "user_id BIGINT, signup_date DATE, country STRING, plan STRING",
     "web_events": "event_id BIGINT, user_id BIGINT, event_type STRING, event_ts TIMESTAMP_NTZ, session_id STRING",
@@ -44,7 +46,6 @@ def constraint_profile(df: DataFrame, table_name: str) -> DataFrame:
                    *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in df.columns])
     dups = (df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
             .agg(F.count(F.lit(1)).alias("duplicate_keys")))
-    from keelson.functions.rows import combine_single_rows
     both = combine_single_rows(nulls, dups)
     null_cols = F.filter(F.array(*[F.when(F.col(f"_null_{c}") > 0, F.lit(c)) for c in df.columns]),
                          lambda x: x.isNotNull())
@@ -54,11 +55,30 @@ def constraint_profile(df: DataFrame, table_name: str) -> DataFrame:
                        null_cols.alias("null_columns"))
 
 
+def write_profiled(df: DataFrame, table_name: str, path: str) -> dict:
+    """Write ``df`` and return its ``constraint_profile``, counted on the way.
+
+    Only the key is read again, from the written column. For tables that stay
+    unpublished until they pass.
+    """
+    key, seen = df.columns[0], Observation(table_name)
+    any_null = F.lit(False)
+    for c in df.columns:
+        any_null = any_null | F.col(c).isNull()
+    (df.observe(seen, F.count(F.lit(1)).alias("n_rows"), F.count_if(any_null).alias("null_rows"),
+                *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in df.columns])
+     .write.mode("overwrite").parquet(path))
+    repeated = (df.sparkSession.read.schema(df.schema).parquet(path).where(F.col(key).isNotNull())
+                .groupBy(key).count().where("count > 1").count())
+    return {"table_name": table_name, "n_rows": seen.get["n_rows"], "null_rows": seen.get["null_rows"], "duplicate_keys": repeated,
+            "null_columns": [c for c in df.columns if seen.get[f"null_{c}"]]}
+
+
 def full_refresh_load(spark: SparkSession, tables: Mapping[str, DataFrame], raw_dir: str,
                       schemas: Mapping[str, str] = RAW_SCHEMAS) -> DataFrame:
-    """Validate all tables, then write all or none.
+    """Validate all tables, then replace all or none.
 
-    Returns ``(table_name, n_rows, null_rows, duplicate_keys, loaded)``, one row
+    ``VersionedTables(spark, raw_dir).read(name)`` reads a loaded table. Returns ``(table_name, n_rows, null_rows, duplicate_keys, loaded)``, one row
     per table; ``loaded`` is the same for every row.
     """
     profiles = None
@@ -68,8 +88,11 @@ def full_refresh_load(spark: SparkSession, tables: Mapping[str, DataFrame], raw_
     rows = profiles.collect()
     ok = all(r["null_rows"] == 0 and r["duplicate_keys"] == 0 for r in rows)
     if ok:
+        versions = VersionedTables(spark, raw_dir)
+        version = versions.latest() + 1
         for name, df in tables.items():
-            typed(df, schemas[name]).write.mode("overwrite").parquet(f"{raw_dir.rstrip('/')}/{name}")
+            typed(df, schemas[name]).write.mode("overwrite").parquet(f"{versions.path(version)}/{name}")
+        versions.publish(version)
     return spark.createDataFrame(
         [(r["table_name"], r["n_rows"], r["null_rows"], r["duplicate_keys"], ok) for r in rows],
         "table_name STRING, n_rows BIGINT, null_rows BIGINT, duplicate_keys BIGINT, loaded BOOLEAN")

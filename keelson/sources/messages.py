@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keelson.functions.timefmt import epoch_seconds_decimal, ntz_epoch_micros
 
@@ -137,3 +138,35 @@ def encode_events(events: DataFrame) -> DataFrame:
     )
     return events.select(F.col("session_id").alias("key"),
                          F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+
+
+def encode_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Rows of any table as keyed JSON messages ``(key, value)``.
+
+    ``key`` names the column that all versions of a row share; its text is the
+    key of the message. ``value`` is a JSON object with every column: numbers
+    as numbers, dates as ``2026-03-01``, times as epoch seconds (wall-clock
+    times read as UTC) to the microsecond, and NULL as null.
+    """
+    def plain(field: T.StructField):
+        if isinstance(field.dataType, T.TimestampNTZType):
+            return epoch_seconds_decimal(ntz_epoch_micros(field.name)).alias(field.name)
+        if isinstance(field.dataType, T.TimestampType):
+            return epoch_seconds_decimal(F.unix_micros(field.name)).alias(field.name)
+        return F.col(field.name)
+    body = F.to_json(F.struct(*[plain(f) for f in rows.schema.fields]), {"ignoreNullFields": "false"})
+    return rows.select(F.col(key).cast("string").alias("key"), body.alias("value"))
+
+
+def decode_rows(messages: DataFrame, schema: T.StructType) -> DataFrame:
+    """The table of ``schema`` that ``encode_rows`` made ``messages`` from."""
+    times = (T.TimestampType, T.TimestampNTZType)
+    sent = T.StructType([T.StructField(f.name, T.DecimalType(24, 6) if isinstance(f.dataType, times) else f.dataType) for f in schema.fields])
+    row = messages.select(F.from_json("value", sent).alias("row")).select("row.*")
+
+    def typed(field: T.StructField):
+        micros = (F.col(field.name) * 1_000_000).cast("long")
+        if isinstance(field.dataType, T.TimestampNTZType):
+            return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz")).alias(field.name)
+        return F.timestamp_micros(micros).alias(field.name) if isinstance(field.dataType, T.TimestampType) else F.col(field.name)
+    return row.select(*[typed(f) for f in schema.fields])

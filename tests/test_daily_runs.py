@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.jobs import quality, warehouse
-from keelson.operators.alerts import Rule, alert_incidents
+from keelson.operators.alerts import Rule, alert_incidents, load_rules, threshold_alerts
 from keelson.operators.funnel import session_funnel
 from keelson.plans.daily_marts import DailyMarts
 from keelson.plans.quality import expectation_checks, read_history, run_suite, scored_results
@@ -92,3 +92,12 @@ def test_funnel_steps_count_in_order(spark, steps, counts):
     events = spark.createDataFrame([("s", kinds[k], dt.datetime(2026, 3, 2, 1, i)) for i, k in enumerate(steps)],
                                    "session_id STRING, event_type STRING, event_time TIMESTAMP")
     assert tuple(session_funnel(events).first())[1:] == (1, *counts)
+
+
+def test_twenty_thousand_rules(spark):
+    metrics = spark.range(20_000).selectExpr("0.0D AS window_start", "60.0D AS window_end", "concat('m', id) AS metric", "CAST(id AS DOUBLE) AS value")
+    rules = [Rule(f"m{k}", ("gt", "ge", "lt", "le")[k % 4], float(k)) for k in range(20_000)]
+    found = threshold_alerts(metrics, load_rules(spark.createDataFrame(rules)))
+    assert found.count() == 10_000 and found.where("CAST(value AS INT) % 4 IN (0, 2)").isEmpty()
+    row = found.where("metric = 'm5'").first()
+    assert (row["ts"], row["message"]) == (60.0, "m5=5.0000 breached threshold (>= 5.0)")

@@ -10,6 +10,7 @@ from keelson.operators import datatests, marts
 from keelson.plans.warehouse import warehouse_build
 from keelson.session import new_run_dir
 from keelson.sources.loads import RAW_SCHEMAS, full_refresh_load
+from keelson.sources.versions import VersionedTables
 
 D = dt.date(2026, 3, 1)
 T = dt.datetime(2026, 3, 2, 10, 0)
@@ -70,13 +71,13 @@ def test_raw_load_is_all_or_nothing(spark):
     out = new_run_dir(spark, "load-test")
     ok = full_refresh_load(spark, tables(spark), out).collect()
     assert all(r.loaded for r in ok) and {r.n_rows for r in ok} == {2}
-    assert spark.read.parquet(f"{out}/web_events").count() == 2
+    assert VersionedTables(spark, out).read("web_events").count() == 2
     bad = tables(spark)
     bad["app_users"] = bad["app_users"].withColumn("country", F.lit(None).cast("string"))
     bad["shop_orders"] = bad["shop_orders"].where("order_id = 100")
     rows = {r.table_name: r for r in full_refresh_load(spark, bad, out).collect()}
     assert not any(r.loaded for r in rows.values()) and rows["app_users"].null_rows == 2
-    assert spark.read.parquet(f"{out}/shop_orders").count() == 2
+    assert VersionedTables(spark, out).read("shop_orders").count() == 2
 
 
 def test_empty_day_snapshot_gives_zeros(spark):
