@@ -59,7 +59,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     counts as an empty text. Of equal texts the longest original stays, then
     the one with the smallest id. Returns one row per row: ``doc_id``,
     ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``. Rows that repeat
-    the kept id are all marked as kept. Only groups of two or more are joined
+    the kept id are all marked as kept, and so are rows with a null id that
+    have no equal. Only groups of two or more are joined
     back, by a key of fixed size.
     """
     prints = reliable_checkpoint(docs.select(
@@ -72,7 +73,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     keep = F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("longest_id"))
     return (prints.join(broadcast_if_small(reliable_checkpoint(groups)), "text_sha256", "left")
             .select("doc_id", keep.alias("keep_id"), F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
-                    F.coalesce(F.col("doc_id") == keep, F.lit(False)).alias("kept"), "text_sha256"))
+                    F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 Each source gets a share of the mix. The share divided by the source's size is
 its repetition rate: every document is taken ``floor(rate)`` times and once
 more with the remaining fraction as probability, drawn from a hash of its id.
+Documents fall into lots by that hash. How many lots of a source get the extra
+copy is set by their real sizes, so small sources come near their targets too.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from keelson.llm.distributed import broadcast_if_small
 from keelson.session import reliable_checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: So many lots are told apart. A source misses its target by about half a lot: one document, or one part in 8,192.
+LOTS = 4096
 
 
 def word_count(text):
@@ -50,17 +54,33 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_repeats: fl
             .select("source", "source_size", F.least("cap", F.coalesce(F.col("weight") * F.col("shared"), F.col("cap"))).alias("target")))
 
 
-def _with_copies(rows: DataFrame, sizes: DataFrame, weights: tuple[float, ...], max_repeats: float, seed: int) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies`` to rows with ``id``, ``source`` and other columns."""
-    targets = reliable_checkpoint(source_targets(sizes, weights, max_repeats)).withColumnRenamed("source", "of_source")
+def _lot(id_column: str, seed: int):
+    """The lot of a document, 0 to ``LOTS - 1``, drawn from its id."""
+    return F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(LOTS)).cast("int")
+
+
+def _rates(docs: DataFrame, weights: tuple[float, ...], max_repeats: float, seed: int) -> DataFrame:
+    """``of_source``, ``source_size``, ``target``, ``whole`` and ``lots``, one row per source.
+
+    Each document of the source is taken ``whole`` times, and those in the
+    first ``lots`` lots once more. The number of lots is the one whose words
+    come nearest to what is missing to the target.
+    """
+    sizes = reliable_checkpoint(docs.groupBy("source", _lot("doc_id", seed).alias("lot")).agg(F.sum(word_count(F.col("text"))).alias("words")))
+    targets = source_targets(sizes.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeats)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / F.lit(float(1 << 53))
-    return (rows.join(broadcast_if_small(targets), F.col("source").eqNullSafe(F.col("of_source")))
-            .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("int")))
+    targets = reliable_checkpoint(targets.withColumn("whole", F.floor(rate).cast("int"))).withColumnRenamed("source", "of_source")
+    up_to = sizes.select("source", (F.col("lot") + 1).alias("lots"), F.sum("words").over(Window.partitionBy("source").orderBy("lot")).alias("words"))
+    choices = up_to.union(sizes.select("source", F.lit(0), F.lit(0)).distinct())
+    missing = F.col("target") - F.col("whole") * F.col("source_size")
+    return (choices.join(broadcast_if_small(targets), F.col("source").eqNullSafe(F.col("of_source")))
+            .groupBy("of_source", "source_size", "target", "whole").agg(F.min_by("lots", F.struct(F.abs(F.col("words") - missing), "lots")).alias("lots")))
 
 
-def _source_sizes(docs: DataFrame) -> DataFrame:
-    return docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size"))
+def _with_copies(rows: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+    """Add the columns of ``rates`` and ``copies`` to rows with ``id``, ``source`` and other columns."""
+    return (rows.join(broadcast_if_small(reliable_checkpoint(rates)), F.col("source").eqNullSafe(F.col("of_source")))
+            .withColumn("copies", F.col("whole") + (_lot("id", seed) < F.col("lots")).cast("int")))
 
 
 def repetition(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: float = 3, seed: int = 42) -> DataFrame:
@@ -74,12 +94,12 @@ def repetition(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repe
     a source of its own.
     """
     sized = docs.select(F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size"))
-    return (_with_copies(sized, _source_sizes(docs), weights, max_repeats, seed)
+    return (_with_copies(sized, _rates(docs, weights, max_repeats, seed), seed)
             .select(F.col("id").alias("doc_id"), "size", "source_size", "target", "copies"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: float = 3, seed: int = 42) -> DataFrame:
     """The mixed corpus: every row of ``docs``, all columns kept, as often as ``repetition`` decides."""
     rows = docs.select(F.col("doc_id").alias("id"), "source", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    return (_with_copies(rows, _source_sizes(docs), weights, max_repeats, seed)
+    return (_with_copies(rows, _rates(docs, weights, max_repeats, seed), seed)
             .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*"))

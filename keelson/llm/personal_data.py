@@ -1,8 +1,8 @@
 """Find and mask personal data, and the words that give it away.
 
 E-mail and IP addresses, payment cards and phone numbers have a form of their
-own. Other words reveal them by company: if a word is found almost only next to
-one address, whoever reads the word knows the address. How much a word tells is
+own. Other words reveal them by company: if a word is found almost only in texts
+with one address, whoever reads the word knows the address. How much a word tells is
 estimated from the whole corpus, and words above a threshold are masked too,
 wherever they stand: a text without the address is where they give it away.
 """
@@ -25,7 +25,7 @@ from keelson.llm.text_blocks import LOWER, PUNCTUATION, SpanHasher, text_blocks,
 from keelson.session import reliable_checkpoint
 
 KINDS = ("email", "ip", "card", "phone", "term")
-#: Words on each side of an entity that can give it away.
+#: Words on each side of an entity that tell one context from another.
 NEARBY = 8
 #: A word is masked if it tells at least this share of what the entity itself tells, seen in so many different contexts.
 DISCLOSURE, LEAST_CONTEXTS = 0.8, 3
@@ -78,39 +78,26 @@ def _hash(value: str) -> int:
 
 
 _ENTITIES = pa.list_(pa.struct([
-    ("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32()), ("value", pa.int64()), ("context", pa.int64()),
-    ("nearby", pa.list_(pa.int64()))]))
+    ("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32()), ("value", pa.int64()), ("context", pa.int64())]))
 
 
-def _with_context(text: str, entity: tuple[int, int, int], entities: list[tuple[int, int, int]]) -> dict:
+def _with_context(text: str, entity: tuple[int, int, int]) -> dict:
     start, end, kind = entity
-    left, right = text[max(0, start - 40 * NEARBY):start], text[end:end + 40 * NEARBY]
-    words = [(m[0], m.start() + start - len(left), m.end() + start - len(left)) for m in _WORD.finditer(left)][-NEARBY:]
-    words += [(m[0], m.start() + end, m.end() + end) for m in _WORD.finditer(right)][:NEARBY]
-    free = [w for w in words if not any(s < w[2] and w[1] < e for s, e, _ in entities)]
-    return {"start": start, "end": end, "kind": kind, "value": _hash(text[start:end].lower()),
-            "context": _hash(" ".join(w[0] for w in words).lower()),
-            "nearby": [_term(word) for word, _, _ in free]}
-
-
-def _term(word: str) -> int:
-    data = LOWER[np.frombuffer(word.encode(), np.uint8)]
-    return int(SpanHasher(data)(np.array([0]), np.array([len(data)])).view(np.int64)[0])
+    words = _WORD.findall(text[max(0, start - 40 * NEARBY):start])[-NEARBY:] + _WORD.findall(text[end:end + 40 * NEARBY])[:NEARBY]
+    return {"start": start, "end": end, "kind": kind, "value": _hash(text[start:end].lower()), "context": _hash(" ".join(words).lower())}
 
 
 def _entity_table(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``entities`` of every document: place, kind, hash of the value, and the words nearby."""
+    """``doc_id`` and ``entities`` of every document: place, kind, and hashes of the value and of the words around it."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, maybe in zip(batch["text"], pc.match_substring_regex(batch["text"], "[0-9@]").to_pylist()):
                 text = text.as_py() if maybe else ""
-                entities = find_entities(text)
-                rows.append([_with_context(text, entity, entities) for entity in entities])
+                rows.append([_with_context(text, entity) for entity in find_entities(text)])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rows, _ENTITIES)], names=["doc_id", "entities"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        find, "doc_id long, entities array<struct<start: int, end: int, kind: int, value: long, context: long,"
-              " nearby: array<long>>>")
+        find, "doc_id long, entities array<struct<start: int, end: int, kind: int, value: long, context: long>>")
 
 
 def _add_up(values: np.ndarray, counts: np.ndarray, more: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -153,50 +140,73 @@ def _outside(text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return reach[np.searchsorted(entities[:, 0], ends)] <= starts
 
 
+def _free_words(texts: pa.Array, bitmap: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row, hash, start and end, in code points, of the words outside of entities, or only of those that pass the filter."""
+    for first, data, bounds in text_blocks(texts):
+        starts, ends, text = word_spans(data, bounds, PUNCTUATION)
+        hashes = SpanHasher(LOWER[data])(starts, ends)
+        kept = np.arange(len(hashes)) if bitmap is None else may_contain(bitmap, hashes)
+        if not len(kept):
+            continue
+        points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        text, hashes = text[kept], hashes[kept]
+        starts, ends = (points[side[kept]] - points[bounds[text]] for side in (starts, ends))
+        rows, begin = np.unique(text, return_index=True)
+        free = np.concatenate([_outside(texts[first + int(row)].as_py(), starts[a:b], ends[a:b])
+                               for row, a, b in zip(rows, begin, [*begin[1:], len(text)])])
+        yield first + text[free], hashes[free].view(np.int64), starts[free], ends[free]
+
+
 def _places(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of every occurrence of ``terms`` outside of entities, in code points."""
     bitmap = build_filter(terms)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, bounds in text_blocks(batch["text"]):
-                starts, ends, text = word_spans(data, bounds, PUNCTUATION)
-                hashes = SpanHasher(LOWER[data])(starts, ends)
-                kept = may_contain(bitmap, hashes)
-                if not len(kept):
-                    continue
-                points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-                text, hashes = text[kept], hashes[kept]
-                starts, ends = (points[side[kept]] - points[bounds[text]] for side in (starts, ends))
-                rows, begin = np.unique(text, return_index=True)
-                free = np.concatenate([_outside(batch["text"][first + int(row)].as_py(), starts[a:b], ends[a:b])
-                                       for row, a, b in zip(rows, begin, [*begin[1:], len(text)])])
+            for rows, hashes, starts, ends in _free_words(batch["text"], bitmap):
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(first + text[free])), pa.array(hashes[free].view(np.int64)),
-                     pa.array(starts[free], pa.int32()), pa.array(ends[free], pa.int32())], names=["doc_id", "term", "start", "end"])
+                    [batch["doc_id"].take(pa.array(rows)), pa.array(hashes), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
+                    names=["doc_id", "term", "start", "end"])
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, term long, start int, end int")
     return found.join(broadcast_if_small(terms), "term").drop("term")
 
 
+def _terms_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``term``, once each, for all words outside of entities in the documents ``ids``."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, hashes, _, _ in _free_words(batch["text"]):
+                rows, hashes = np.unique(np.stack([rows, hashes]), axis=1)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows)), pa.array(hashes)], names=["doc_id", "term"])
+    wanted = docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(ids, 1_000_000), "doc_id", "left_semi")
+    return wanted.mapInArrow(scan, "doc_id long, term long")
+
+
 def disclosing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
-    """``value`` and ``term`` where seeing the term tells which entity is near.
+    """``value`` and ``term`` where seeing the term tells which entity is in the text.
 
     What a term tells about an entity is their pointwise mutual information
     over documents; what the entity itself tells is its own information. The
     term discloses the entity from a share of ``DISCLOSURE`` on, if the two
-    meet in at least ``LEAST_CONTEXTS`` different contexts. Copies of one
-    passage are one context.
+    meet in documents with at least ``LEAST_CONTEXTS`` different contexts of
+    the entity. Copies of one passage are one context. Entities with fewer
+    contexts cannot have such terms, so only the texts of the others are read
+    word by word.
     """
-    each = entities.select("doc_id", F.explode("entities").alias("e")).select("doc_id", "e.*")
+    each = (entities.select("doc_id", F.explode("entities").alias("e")).groupBy("doc_id", F.col("e.value").alias("value"))
+            .agg(F.min("e.context").alias("context")))
+    values = reliable_checkpoint(each.groupBy("value").agg(F.count("*").alias("with_value"), F.count_distinct("context").alias("contexts"))
+                                 .where(F.col("contexts") >= LEAST_CONTEXTS).drop("contexts"))
+    mentions = reliable_checkpoint(each.join(broadcast_if_small(values.select("value")), "value"))
     together = reliable_checkpoint(
-        each.select("doc_id", "value", "context", F.explode("nearby").alias("term"))
-        .groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("together"))
+        mentions.join(_terms_of(docs, reliable_checkpoint(mentions.select("doc_id").distinct())), "doc_id")
+        .groupBy("value", "term", "context").agg(F.count("*").alias("together"))
+        .groupBy("value", "term").agg(F.count("*").alias("contexts"), F.sum("together").alias("together"))
         .where(F.col("contexts") >= LEAST_CONTEXTS))
-    with_value = each.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value"))
     with_term = _documents_with(docs, together.select("term").distinct())
     total = F.lit(float(entities.count()))
     told = F.ln(F.col("together") * total / (F.col("with_value") * F.col("documents")))
-    return (together.join(with_value, "value").join(with_term, "term")
+    return (together.join(values, "value").join(with_term, "term")
             .where(told >= DISCLOSURE * F.ln(total / F.col("with_value"))).where(F.col("with_value") < total).select("value", "term"))
 
 

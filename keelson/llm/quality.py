@@ -85,10 +85,12 @@ def _features(scaled: np.ndarray) -> np.ndarray:
 
 
 def _isotonic(score: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Steps of the rising function closest to the labels: neighbours that fall are pooled."""
+    """Steps of the rising function closest to the labels: equal scores are pooled, and neighbours that fall."""
     blocks: list[list[float]] = []
-    for s, y, w in sorted(zip(score.tolist(), label.tolist(), weight.tolist())):
-        blocks.append([y * w, w, s * w])
+    levels, place = np.unique(score, return_inverse=True)
+    heights, weights = np.bincount(place, label * weight), np.bincount(place, weight)
+    for s, y, w in zip(levels.tolist(), heights.tolist(), weights.tolist()):
+        blocks.append([y, w, s * w])
         while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from keelson.llm.labels import labelled_documents
 from keelson.llm.text_blocks import LOWER, PUNCTUATION, SpanHasher, text_blocks, word_spans
 
-#: The sample that a model learns from, and the number of words that can be evidence.
+#: The sample that a model learns from. It also bounds the number of words that can be evidence.
 MAX_PER_CLASS = 4_000
-MAX_TERMS = 400
 #: How far a word's document share must differ between the classes, in standard errors.
 LEAST_Z = 4.0
 L1 = 0.5
@@ -120,7 +119,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_PE
     terms = sorted(r["term"] for r in (
         sample.mapInArrow(vocabulary, "term long, toxic long, docs long")
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
-        .select("term", z.alias("z")).where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "term").limit(MAX_TERMS).collect()))
+        .where(z >= LEAST_Z).select("term").collect()))
     if not terms:
         return ToxicityModel((), (), 0.0)
 

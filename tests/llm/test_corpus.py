@@ -40,6 +40,14 @@ def test_mix_reaches_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in found)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_source_is_within_a_document_of_its_target(spark, data_root, folder):
+    docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
+    found = repetition(docs).join(docs.select("doc_id", "source"), "doc_id").distinct().groupBy("source").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"), F.max("size").alias("largest"))
+    assert found.count() > 3 and found.where("abs(taken - target) > largest").isEmpty()
+
+
 def test_shards_are_even_and_keep_equal_texts_together(documents):
     texts = [f"{k} " * (10 + k * 37 % 400) for k in range(600)]
     rows = assign_shards(documents([*texts, *texts[:50], None, ""]), n_shards=8).collect()

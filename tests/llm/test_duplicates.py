@@ -58,6 +58,11 @@ def test_exact_duplicates_ignore_white_space(documents):
     assert {r["doc_id"] for r in drop_exact_duplicates(docs).collect()} == {1, 2, 5}
 
 
+def test_a_row_without_an_id_is_kept(spark):
+    docs = spark.createDataFrame([(None, "alone"), (1, "two"), (2, "two")], "doc_id long, text string")
+    assert {(r["doc_id"], r["kept"]) for r in exact_duplicates(docs).collect()} == {(None, True), (1, True), (2, False)}
+
+
 def test_chunks_join_to_the_text():
     text = prose(6, 5_000).encode()
     assert b"".join(chunks(text)) == text and len(chunks(text)) > 3
