@@ -20,6 +20,7 @@ from keelson.sources.messages import EVENT_COLUMNS, classify_messages, decode_me
 from keelson.sources.replay import ReplaySource
 from keelson.sources.tables import read_table
 from keelson.streaming.archive import EventArchive
+from keelson.streaming.final_alerts import FinalWindowAlerts
 from keelson.streaming.metrics_job import MetricStreamJob, StreamLayout
 
 RECENT_CUTOFF = 1773013200.0
@@ -180,6 +181,16 @@ def stream_event_archive_job(spark: SparkSession, root: str, out_dir: str | None
     return archive.read()
 
 
+def final_window_alerts_job(spark: SparkSession, root: str, out_dir: str | None = None, slices: int = REPLAY_SLICES) -> DataFrame:
+    """Replay the messages in arrival order and return the alerts of finished windows."""
+    base = out_dir or fresh_dir(spark, "final_alerts")
+    replay = ReplaySource(read_table(spark, root, "event_messages"), f"{base}/source", slices)
+    alerts = FinalWindowAlerts(spark, f"{base}/alerts", load_rules(read_table(spark, root, "threshold_rules")))
+    while replay.publish_next():
+        alerts.take_available(replay.stream(spark))
+    return alerts.alerts()
+
+
 def stream_health_job(spark: SparkSession, root: str) -> DataFrame:
     """Counts of final metric rows and of distinct alerts over them, with gates."""
     job = replay_stream(spark, root, with_rules=False, outputs=("metrics", "quarantine"))
@@ -320,6 +331,25 @@ LATEST_ALERTS_SQL = f"""
 SELECT * FROM ({THRESHOLD_ALERTS_SQL}) ORDER BY ts DESC, metric LIMIT 100
 """
 
+FINAL_WINDOW_ALERTS_SQL = f"""
+WITH ev AS (SELECT CAST(floor(micros / 60000000.0) AS BIGINT) * 60 AS ws, event_type, arrived_at, msg_offset
+            FROM ({DECODED_MESSAGES_SQL}) JOIN (SELECT msg_offset, arrived_at FROM event_messages) USING (msg_offset) WHERE reason IS NULL),
+placed AS (SELECT *, max(ws) OVER (ORDER BY arrived_at, msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM ev),
+agg AS (SELECT ws, count(*) AS total, count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+               count(*) FILTER (WHERE event_type = 'page_view') AS page_views
+        FROM placed WHERE newest IS NULL OR ws >= newest - 1800 GROUP BY ws),
+m AS (SELECT ws, 'events_per_minute' AS metric, CAST(total AS DOUBLE) AS value FROM agg
+      UNION ALL SELECT ws, 'conversion_rate', CASE WHEN page_views = 0 THEN 0.0 ELSE purchases / page_views END FROM agg)
+SELECT CAST(ws + 60 AS DOUBLE) AS ts, m.metric, m.value, r.threshold,
+       m.metric || '=' || printf('%.4f', m.value) || ' breached threshold ('
+       || CASE r.op WHEN 'gt' THEN '>' WHEN 'ge' THEN '>=' WHEN 'lt' THEN '<' ELSE '<=' END
+       || ' ' || CAST(r.threshold AS VARCHAR) || ')' AS message
+FROM m JOIN threshold_rules r ON r.metric = m.metric
+WHERE ws < (SELECT max(ws) FROM ev) - 1800
+  AND CASE r.op WHEN 'gt' THEN m.value > r.threshold WHEN 'ge' THEN m.value >= r.threshold
+                WHEN 'lt' THEN m.value < r.threshold ELSE m.value <= r.threshold END
+"""
+
 ALERT_INCIDENTS_SQL = f"""
 WITH runs AS (SELECT *, ts - 60 * row_number() OVER (PARTITION BY metric ORDER BY ts) AS run FROM ({THRESHOLD_ALERTS_SQL}))
 SELECT metric, min(ts) - 60 AS started_at, max(ts) AS ended_at, count(*) AS n_windows,
