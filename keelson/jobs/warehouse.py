@@ -68,6 +68,17 @@ def signup_retention_job(spark: SparkSession, root: str) -> DataFrame:
     return marts.signup_retention(read_table(spark, root, "app_users"), read_table(spark, root, "web_events"))
 
 
+def segment_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Users, activity, orders and revenue by country and plan, with subtotals and a grand total."""
+    return marts.segment_revenue(*_raw(spark, root))
+
+
+def visit_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Visits rebuilt from the click stream, with the orders that came from each."""
+    _, events, orders = _raw(spark, root)
+    return marts.visit_revenue(events, orders)
+
+
 def incremental_daily_marts_job(spark: SparkSession, root: str, out_dir: str | None = None, batches: int = 4) -> DataFrame:
     """Bring the daily marts up to date in several batches; returns the mart."""
     daily = DailyMarts(spark, out_dir or fresh_dir(spark, "daily_marts"))
@@ -379,3 +390,27 @@ SELECT date, coalesce(dau, 0) AS dau, CASE WHEN n_orders IS NULL THEN 0 ELSE rev
        coalesce(n_orders, 0) AS n_orders
 FROM ({DAILY_ACTIVE_USERS_SQL}) FULL JOIN ({REVENUE_BY_DAY_SQL}) USING (date)
 """
+
+SEGMENT_REVENUE_SQL = f"""
+WITH u AS (SELECT user_id, min(country) AS country, min(plan) AS plan FROM ({STG_USERS_SQL}) WHERE user_id IS NOT NULL GROUP BY user_id),
+o AS ({USER_ORDER_ROLLUP_SQL}),
+j AS (SELECT u.*, u.user_id IN (SELECT user_id FROM web_events WHERE user_id IS NOT NULL) AS active,
+             coalesce(n_completed_orders, 0) AS n, coalesce(lifetime_revenue, 0) AS r FROM u LEFT JOIN o USING (user_id))
+SELECT CASE grouping(country, plan) WHEN 0 THEN 'country_plan' WHEN 1 THEN 'country' WHEN 2 THEN 'plan' ELSE 'all' END AS level,
+       country, plan, count(user_id) AS n_users, count(*) FILTER (WHERE active) AS n_active, count(*) FILTER (WHERE n > 0) AS n_buyers,
+       coalesce(sum(n), 0) AS n_orders, CAST(coalesce(sum(r), 0) AS DECIMAL(22,2)) AS revenue
+FROM j GROUP BY GROUPING SETS ((), (country), (plan), (country, plan))
+"""
+
+VISIT_REVENUE_SQL = """
+WITH ev AS (SELECT user_id, event_ts FROM (SELECT DISTINCT event_id, user_id, event_ts FROM web_events) WHERE user_id IS NOT NULL),
+cut AS (SELECT *, coalesce(event_ts > lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) + INTERVAL 30 MINUTES, true) AS fresh FROM ev),
+numbered AS (SELECT *, sum(fresh::INT) OVER (PARTITION BY user_id ORDER BY event_ts) AS visit FROM cut),
+visits AS (SELECT user_id, min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*) AS n_events FROM numbered GROUP BY user_id, visit),
+done AS (SELECT DISTINCT order_id, user_id, amount, order_ts FROM shop_orders WHERE lower(trim(status, ' ')) = 'completed'),
+latest AS (SELECT done.*, e.event_ts AS clicked FROM done ASOF JOIN ev e ON done.user_id = e.user_id AND done.order_ts >= e.event_ts)
+SELECT v.*, count(l.order_id) AS n_orders, CAST(coalesce(sum(l.amount), 0) AS DECIMAL(14,2)) AS revenue
+FROM visits v LEFT JOIN latest l ON l.user_id = v.user_id AND l.clicked BETWEEN v.started_at AND v.ended_at
+     AND l.order_ts <= l.clicked + INTERVAL 30 MINUTES
+GROUP BY ALL
+"""

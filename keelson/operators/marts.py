@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.rows import combine_single_rows, ntz_literal
@@ -147,3 +147,64 @@ def signup_retention(users: DataFrame, events: DataFrame) -> DataFrame:
     return active.join(sizes, "cohort_week").select(
         "cohort_week", "week_number", "cohort_size", "n_active",
         (F.col("n_active") / F.col("cohort_size")).alias("retention"))
+
+
+def segment_revenue(users: DataFrame, events: DataFrame, orders: DataFrame) -> DataFrame:
+    """``(level, country, plan, n_users, n_active, n_buyers, n_orders, revenue)``
+    for all users, by country, by plan and by both.
+
+    A user whose rows disagree gets the smallest country and plan. Events and
+    orders shrink to one row per user before the joins, and the four levels are
+    grouped in one pass. Users without a country are a group of their own,
+    which the grouping id tells from the subtotals.
+    """
+    known = (stg_users(users).where("user_id IS NOT NULL").groupBy("user_id")
+             .agg(F.min("country").alias("country"), F.min("plan").alias("plan")))
+    active = events.where("user_id IS NOT NULL").select("user_id").distinct().withColumn("active", F.lit(1))
+    level = F.grouping_id()
+    return (known.join(active, "user_id", "left").join(user_order_rollup(orders), "user_id", "left")
+            .groupingSets([[], ["country"], ["plan"], ["country", "plan"]], "country", "plan")
+            .agg(level.alias("_level"), F.count("user_id").alias("n_users"), F.count("active").alias("n_active"),
+                 F.count_if(F.col("n_completed_orders") > 0).alias("n_buyers"),
+                 F.coalesce(F.sum("n_completed_orders"), F.lit(0)).alias("n_orders"),
+                 F.coalesce(F.sum("lifetime_revenue"), F.lit(0)).cast("decimal(22,2)").alias("revenue"))
+            .select(F.element_at(F.array(*[F.lit(n) for n in ("country_plan", "country", "plan", "all")]), (F.col("_level") + 1).cast("int")).alias("level"),
+                    "country", "plan", "n_users", "n_active", "n_buyers", "n_orders", "revenue"))
+
+
+def visit_revenue(events: DataFrame, orders: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """``(user_id, started_at, ended_at, n_events, n_orders, revenue)``, one row per visit.
+
+    A visit is a user's events that follow each other within ``gap_minutes``.
+    A completed order belongs to the visit of its user's latest event before
+    it, if that is no older than the gap.
+
+    Events at the same moment are one point of time with a count, so copies and
+    bursts shrink before the sort. Visits are cut by day first: a day's points
+    are put in order by one task per user and day, and only the first and last
+    point of each piece take part in joining pieces over midnight, so a user
+    with a large share of all events is spread over as many tasks as there are
+    days. Orders are points as well, which saves a join by time.
+    """
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    clicks = (events.where("user_id IS NOT NULL").select("event_id", "user_id", "event_ts").dropDuplicates(["event_id"])
+              .groupBy("user_id", F.col("event_ts").alias("at")).agg(F.count(F.lit(1)).alias("n_events")))
+    bought = (stg_orders(orders).where((F.col("status") == COMPLETED) & F.col("user_id").isNotNull()).dropDuplicates(["order_id"])
+              .groupBy("user_id", F.col("order_ts").alias("at")).agg(F.count(F.lit(1)).alias("n_orders"), F.sum("amount").alias("amount")))
+    points = clicks.join(bought, ["user_id", "at"], "full").withColumn("day", F.to_date("at"))
+    click = F.when(F.col("n_events").isNotNull(), F.col("at"))
+    in_day = Window.partitionBy("user_id", "day").orderBy("at")
+    over_days = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    last_clicks = (points.groupBy("user_id", "day").agg(F.max(click).alias("last"))
+                   .select("user_id", "day", F.max("last").over(over_days).alias("last_before")))
+    placed = (points.join(last_clicks, ["user_id", "day"])
+              .withColumn("previous", F.coalesce(F.max(click).over(in_day.rowsBetween(Window.unboundedPreceding, -1)), F.col("last_before"))))
+    follows = F.coalesce(F.col("at") <= F.col("previous") + gap, F.lit(False))
+    placed = placed.withColumn("starts", F.when(click.isNotNull() & ~follows, F.col("at"))).where(click.isNotNull() | follows)
+    first_starts = (placed.groupBy("user_id", "day").agg(F.max("starts").alias("latest"))
+                    .select("user_id", "day", F.max("latest").over(over_days).alias("start_before")))
+    started = F.coalesce(F.max("starts").over(in_day), F.col("start_before"))
+    return (placed.join(first_starts, ["user_id", "day"]).withColumn("started_at", started)
+            .groupBy("user_id", "started_at")
+            .agg(F.max(click).alias("ended_at"), F.sum("n_events").alias("n_events"), F.coalesce(F.sum("n_orders"), F.lit(0)).alias("n_orders"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast(REVENUE_TYPE).alias("revenue")))

@@ -10,6 +10,7 @@ from keelson.operators.alerts import Rule, alert_incidents, load_rules, threshol
 from keelson.operators.funnel import session_funnel
 from keelson.plans.daily_marts import DailyMarts
 from keelson.plans.quality import expectation_checks, read_history, run_suite, scored_results
+from keelson.sources.messages import decode_messages
 from keelson.streaming.archive import EventArchive
 
 
@@ -58,6 +59,21 @@ def test_archive_keeps_the_first_delivery_across_batches(spark, out_dir):
     assert [r.msg_offset for r in spark.read.parquet(f"{out_dir}/archive/quarantine").collect()] == [4]
 
 
+def test_later_batches_do_not_read_the_archive(spark, small, out_dir, monkeypatch):
+    messages = spark.read.parquet(f"{small}/event_messages.parquet")
+    archive = EventArchive(spark, f"{out_dir}/archive")
+
+    def refuse(self):
+        raise AssertionError("the archive was read")
+    with monkeypatch.context() as patched:
+        patched.setattr(EventArchive, "_stored", refuse)
+        for part in (0, 1):
+            messages.where(F.col("msg_offset") % 2 == part).write.parquet(f"{out_dir}/in/part-{part}")
+            archive.take_available(spark.readStream.schema(messages.schema).parquet(f"{out_dir}/in/part-*"))
+    ids = archive.read().where("event_id IS NOT NULL").select("event_id")
+    assert ids.count() == ids.distinct().count() == decode_messages(messages)[0].select("event_id").where("event_id IS NOT NULL").distinct().count()
+
+
 def test_backfill_equals_one_run_per_day(spark, small, out_dir):
     summary = {r["run_date"]: r for r in quality.quality_backfill_job(spark, small, history_dir=f"{out_dir}/h").collect()}
     orders = spark.read.parquet(f"{small}/shop_orders.parquet")

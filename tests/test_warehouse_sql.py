@@ -26,6 +26,8 @@ CASES = [
     (W.assert_revenue_job, W.ASSERT_REVENUE_SQL),
     (W.custom_sql_test_job, W.CUSTOM_SQL_TEST_SQL),
     (W.raw_full_refresh_load_job, W.RAW_FULL_REFRESH_LOAD_SQL),
+    (W.segment_revenue_job, W.SEGMENT_REVENUE_SQL),
+    (W.visit_revenue_job, W.VISIT_REVENUE_SQL),
 ]
 
 
