@@ -11,6 +11,7 @@ numbers are the places where segments begin in the whole corpus.
 from __future__ import annotations
 
 import os
+import struct
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: A Python worker remembers the token ids of up to twice so many words, and only of words shorter than this.
-KNOWN_WORDS, LONG_WORD = 500_000, 48
+KNOWN_WORDS, LONG_WORD = 400_000, 48
+#: Signs that often follow a word, and are encoded apart from its last letter.
+SENTENCE_SIGNS, LETTERS = b".,;:!?)", frozenset(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 #: Tokens that a reader hands on at a time.
 READ_TOKENS = 1 << 21
 #: Stands for a null document id in the files.
@@ -35,7 +38,8 @@ SEGMENT_SCHEMA = "segment int, name string, width int, n_documents long, n_token
 class Encoder(dict):
     """Texts to the bytes of their token ids.
 
-    A tokenizer that drops white space encodes each word on its own. The token
+    A tokenizer that drops white space encodes each word on its own, and most
+    also part a word from the full stop or comma behind it. The token
     ids of a word are then kept here, so that frequent words are encoded once.
     When the store is full, it becomes the older one, from which words return
     when they are met again; those left in the one before are forgotten.
@@ -51,10 +55,15 @@ class Encoder(dict):
         self.width = 2 if self._tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
 
     def _encode(self, text: bytes) -> bytes:
-        return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype=f"<u{self.width}").tobytes()
+        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._older.pop(word, None) or self._encode(word)
+        ids = self._older.pop(word, None)
+        if ids is None:
+            bare = word.rstrip(SENTENCE_SIGNS)
+            apart = len(bare) < len(word) and bare[-1:] and bare[-1] in LETTERS
+            ids = self[bare] + self[word[len(bare):]] if apart else self._encode(word)
         if len(word) < LONG_WORD:
             if len(self) >= KNOWN_WORDS:
                 self._older = dict(self)
@@ -83,8 +92,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     Documents are ordered by id, null first, then by text, so repeated ids keep
     a fixed order too. ``tokenizer_json`` is the content of a tokenizer file.
     Ids take two bytes each if the vocabulary allows it, otherwise four. Set
-    ``by_word`` only for tokenizers that drop white space: they give the same
-    ids when each word is encoded on its own, which is much faster.
+    ``by_word`` only for tokenizers that drop white space and join no letter with
+    punctuation after it: they give the same ids when each word is encoded on
+    its own, which is much faster.
 
     A task that is run again writes files of a new name. The ``segments`` table
     lists only those of tasks that ended well, and appears last.

@@ -16,7 +16,7 @@ def tokenizer(name):
 
 # Made up for the test: apostrophes, marks that combine, special tokens, scripts and spaces of all kinds.
 TEXTS = ["It's THE dog's  2nd\tbone…", "é ÉCLAIR ́x", "a<|endoftext|>b <|STARTOFTEXT|>", "日本語　テキスト x", None, "", "Σας ΟΔΟΣ ß ﬁ",
-         "x" * 500, "\x1c\x85 a"]
+         "x" * 500, "\x1c\x85 a", "end. end, (end)... end.) ... é. don't. 's. U.S. a.b, x,̸ ."]
 
 
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
