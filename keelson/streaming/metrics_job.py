@@ -90,9 +90,9 @@ class MetricStreamJob:
     dropped_by_watermark: dict = field(default_factory=dict)
 
     def __post_init__(self):
-        self.metric_table = BatchKeyedTable(self.layout.metrics, ["window_start", "metric"], keep="last")
-        self.alert_table = BatchKeyedTable(self.layout.alerts, ["ts", "metric"], keep="first")
-        self.count_table = BatchKeyedTable(self.layout.window_counts, ["window_start", "event_type"], keep="last")
+        self.metric_table = BatchKeyedTable(self.layout.metrics, ["window_start", "metric"], keep="last", time="window_start")
+        self.alert_table = BatchKeyedTable(self.layout.alerts, ["ts", "metric"], keep="first", time="ts")
+        self.count_table = BatchKeyedTable(self.layout.window_counts, ["window_start", "event_type"], keep="last", time="window_start")
 
     # -- micro-batch handlers -------------------------------------------------
     def _on_metric_batch(self, aggs: DataFrame, batch_id: int) -> None:
@@ -103,12 +103,11 @@ class MetricStreamJob:
             self.metric_table.write_batch(rows, batch_id)
             self._maybe_compact(self.metric_table, batch_id)
             if self.rules:
-                first, last = rows.agg(F.min("window_start"), F.max("window_start")).first()
+                first = rows.agg(F.min("window_end")).first()[0]
                 found = threshold_alerts(rows, self.rules)
-                earlier = self.alert_table.batches_before(self.spark, batch_id)
+                earlier = self.alert_table.batches_before(self.spark, batch_id, since=first)
                 if earlier is not None:
-                    stored = earlier.where(F.col("ts").between(first, last)).select("ts", "metric")
-                    found = found.join(stored, ["ts", "metric"], "left_anti")
+                    found = found.join(earlier.select("ts", "metric"), ["ts", "metric"], "left_anti")
                 self.alert_table.write_batch(found, batch_id)
                 self._maybe_compact(self.alert_table, batch_id)
         finally:
@@ -214,8 +213,9 @@ class MetricStreamJob:
         return int(sum(self.dropped_by_watermark.values()))
 
     # -- read side ------------------------------------------------------------
-    def metrics(self) -> DataFrame:
-        return self.metric_table.read(self.spark, "window_start DOUBLE, metric STRING, window_end DOUBLE, value DOUBLE") \
+    def metrics(self, since: float | None = None) -> DataFrame:
+        """Stored metrics, or only those of windows from ``since`` (epoch seconds) on."""
+        return self.metric_table.read(self.spark, "window_start DOUBLE, metric STRING, window_end DOUBLE, value DOUBLE", since) \
             .select("window_start", "window_end", "metric", "value")
 
     def alerts(self) -> DataFrame:

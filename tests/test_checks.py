@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.operators.checks import CheckSpec
+from keelson.operators.checks import CheckContext, CheckSpec, drift_check
 from keelson.operators.scoring import run_summary, table_scores
 from keelson.plans.quality import expectation_checks, run_expectation, run_suite
 
@@ -45,6 +45,14 @@ def test_missing_column_fails_every_check(spark):
         assert (r.passed, r.score) == (False, 0.0), kind
 
 
+def test_drift_check_on_a_missing_column_fails_in_every_group(spark):
+    df = spark.createDataFrame([(1, 2.0), (1, 3.0), (2, 4.0)], "day int, x double")
+    for by, groups in (((), [()]), (("day",), [(1,), (2,)])):
+        plan = drift_check(df, CheckSpec("drift_check", "nope", {"baseline": [1.0]}), CheckContext("t", by=by))
+        rows = plan.frame.select(*by, "passed", "score").collect()
+        assert sorted(tuple(r) for r in rows) == [(*group, False, 0.0) for group in groups]
+
+
 def test_range_check_cases(spark):
     r = one(spark, [(-5,), (20,), (30,), (500,)], "x int", CheckSpec("range_check", "x", {"min": 0, "max": 100}))
     assert (r.passed, r.score) == (False, 0.5)

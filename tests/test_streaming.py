@@ -156,6 +156,22 @@ def test_compaction_keeps_the_resolved_table(spark):
             [(1, 10.0 if keep == "first" else 11.0), (2, 20.0)])
 
 
+def test_reading_the_last_hours_opens_only_their_days(spark, out_dir, capsys):
+    table = BatchKeyedTable(out_dir, ["window_start", "metric"], time="window_start")
+    for batch in range(3):
+        rows = [(float(T0 + day * 86_400 + 60 * batch), "m", float(batch)) for day in range(5)]
+        table.write_batch(spark.createDataFrame(rows, "window_start double, metric string, value double"), batch)
+        if batch == 1:
+            table.compact(spark)
+    since = T0 + 4 * 86_400 + 60
+    recent = table.read(spark, since=since)
+    assert as_set(recent) == [(float(since), "m", 1.0), (float(since + 60), "m", 2.0)]
+    assert len(as_set(table.read(spark))) == 15
+    recent.explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]
+    assert scans and all("day#" in line and f">= {int(since // 86_400)}" in line for line in scans)
+
+
 def test_stream_with_compaction_matches(spark):
     rows = on_time_messages()
     base = new_run_dir(spark, "stream-test")
