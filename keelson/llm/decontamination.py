@@ -79,7 +79,7 @@ def _seeds(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
 
 def _short_seeds(texts: pa.Array, lengths: list[int], whole_texts: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The same for passages of some ``lengths``, or only for those that are ``whole_texts``."""
-    for first, words, text in _words(texts):
+    for first, words, text in _words(texts) if lengths else ():
         size = np.bincount(text)
         for length in lengths:
             start, hashes, around = _short_passages(words, text, length)
