@@ -1,10 +1,10 @@
 """Deal documents into shards of near-equal size that keep linked documents together.
 
 Documents with equal texts are linked. Balanced label propagation starts from
-shards drawn by hash and moves linked documents, round by round, to the shard
-where most of their neighbours are, as long as that shard has room. Texts that
-are still apart then are dealt out whole, and the documents without links even
-out the sizes.
+shards drawn by hash. Round by round, linked documents move to the shard where
+most of their neighbours started, as long as its quota of bytes lasts; those
+turned away try their next neighbours' shard. What the rounds leave, and the
+documents without links, then even out the sizes one by one.
 """
 
 from __future__ import annotations
@@ -16,9 +16,12 @@ from keelson.llm.distributed import broadcast_if_small, running_total
 from keelson.session import reliable_checkpoint
 
 ROW_OVERHEAD = 16
-#: A text dealt out whole may take a shard above its equal part by one in so many bytes.
+#: Where nothing else fits, groups may take a shard above its equal part by one in so many bytes.
 EVEN_TO = 100
+#: A text that exceeds a shard is cut into groups along so many grains per shard.
+GRAINS = 8
 TEXT = ["text_hash", "text_crc32", "size"]
+GROUP = [*TEXT, "portion"]
 
 
 def _per_shard(df: DataFrame, value: str, n_shards: int) -> list[int]:
@@ -33,42 +36,70 @@ def _lookup(shard: Column, values: list[int]) -> Column:
     return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), shard + 1)
 
 
-def propagate(pieces: DataFrame, capacity: int, n_shards: int, rounds: int) -> DataFrame:
-    """Gather the pieces of each group of linked documents on few shards.
+def linked_pieces(rows: DataFrame, capacity: int) -> DataFrame:
+    """The texts of several rows in pieces, one for each ``grain`` of ``rows`` that holds the text.
 
-    A piece is all documents of one text that started on one shard: at most
-    ``n_shards`` rows per text. In each round, the pieces of a text that fits
-    on one shard move to the shard with the most of it among those with room
-    for all the rest. A piece of a larger text moves to the shard with the most
-    of it among those with any room, and only if more of the text is there than
-    where it is. Equal shards are told apart by a hash, so that texts spread
-    over all of them. Moves beyond a shard's room wait. Ends after ``rounds``
-    rounds, or when nothing moves.
+    Pieces with one ``portion`` number form a group that moves as one. A text
+    has a single group unless it exceeds ``capacity``; then each group is as
+    large as a shard can take, so that the text ends on few shards.
     """
-    count = pieces.count()
     of_text = Window.partitionBy(*TEXT)
-    for _ in range(rounds if count else 0):
-        room = [max(0, capacity - load) for load in _per_shard(pieces, "bytes", n_shards)]
-        wishes = (pieces.withColumn("here", F.sum("bytes").over(Window.partitionBy(*TEXT, "shard")))
-                  .withColumn("whole", F.sum("bytes").over(of_text))
-                  .withColumn("spot", F.struct("here", F.xxhash64(*TEXT, "shard").alias("draw"), "shard")))
-        one_shard = F.col("whole") <= capacity
-        needed = F.when(one_shard, F.col("whole") - F.col("here")).otherwise(1)
-        open_spot = F.when(_lookup(F.col("shard"), room) >= needed, F.col("spot"))
-        wishes = (wishes.withColumn("best", F.max(open_spot).over(of_text)).withColumn("wish", F.col("best.shard"))
-                  .withColumn("moves", F.coalesce(F.when(one_shard, F.col("wish") != F.col("shard"))
-                                                  .otherwise(F.col("spot") < F.col("best")), F.lit(False))))
-        wishes = reliable_checkpoint(wishes.drop("here", "whole", "spot", "best"))
-        movers = running_total(wishes.where("moves"), ["wish"], F.col("bytes"), [*TEXT, "start"], count, "ahead")
-        fits = F.col("ahead") + F.col("bytes") <= _lookup(F.col("wish"), room)
-        moved = movers.withColumn("fits", fits)
-        pieces = reliable_checkpoint(
-            moved.select(*TEXT, "start", "bytes", F.when(F.col("fits"), F.col("wish")).otherwise(F.col("shard")).alias("shard"), "fits")
-            .union(wishes.where("not moves").select(*TEXT, "start", "bytes", "shard", F.lit(False))))
-        if pieces.where("fits").isEmpty():
+    before = F.coalesce(F.sum("bytes").over(of_text.orderBy("grain").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    pieces = (rows.groupBy(*TEXT, "grain").agg(F.count("*").alias("n"), F.sum("size").alias("bytes"))
+              .withColumn("copies", F.sum("n").over(of_text)).where("copies > 1"))
+    width = F.greatest(F.lit(1), capacity - F.max("bytes").over(of_text))
+    portion = F.when(F.sum("bytes").over(of_text) > capacity, F.floor(before / width)).otherwise(0)
+    return pieces.select(*TEXT, "grain", "bytes", portion.cast("long").alias("portion"))
+
+
+def linked_groups(pieces: DataFrame, n_shards: int) -> DataFrame:
+    """One row per group: its ``bytes`` and ``labels``, the shards where its rows start, most of them first."""
+    starts = pieces.groupBy(*GROUP, (F.col("grain") % n_shards).alias("start")).agg(F.sum("bytes").alias("bytes"))
+    label = F.struct(-F.col("bytes"), F.xxhash64(*GROUP, "start").alias("draw"), F.col("start").alias("shard"))
+    return (starts.groupBy(*GROUP).agg(F.sum("bytes").alias("bytes"), F.array_sort(F.collect_list(label)).alias("labels"))
+            .select(*GROUP, "bytes", F.col("labels.shard").alias("labels"), _size_class("bytes").alias("class"), F.lit(None).cast("int").alias("shard")))
+
+
+def _ahead(movers: DataFrame, rows: int) -> DataFrame:
+    """Add ``ahead``: the bytes that want the same shard and go first, larger groups before smaller ones."""
+    larger = Window.partitionBy("wish").orderBy(F.desc("class")).rowsBetween(Window.unboundedPreceding, -1)
+    classes = movers.groupBy("wish", "class").agg(F.sum("bytes").alias("sum")).select(
+        "wish", "class", F.coalesce(F.sum("sum").over(larger), F.lit(0)).alias("larger"))
+    # At most one row per shard and power of four.
+    return (running_total(movers, ["wish", "class"], F.col("bytes"), GROUP, rows, "among")
+            .join(F.broadcast(classes), ["wish", "class"]).withColumn("ahead", F.col("larger") + F.col("among")))
+
+
+def propagate(groups: DataFrame, capacity: int, n_shards: int, rounds: int) -> DataFrame:
+    """Give groups of linked documents a ``shard``, each group one.
+
+    In each round, every group without a shard wants the first of its labels
+    that has room for all of it, or any shard with room, drawn by hash, if none
+    of its neighbours' has. A shard admits groups until its quota is used up;
+    the others try again in the next round. Once nobody is admitted, quotas
+    grow by one part in ``EVEN_TO``. Ends after ``rounds`` rounds, when all
+    groups have a shard, or when the larger quotas admit nobody. Groups that are
+    left have a null ``shard``.
+    """
+    count, quota = groups.count(), capacity
+    waiting = count
+    for number in range(rounds):
+        if not waiting:
             break
-        pieces = pieces.drop("fits")
-    return pieces.select(*TEXT, "start", "bytes", "shard")
+        room = [quota - load for load in _per_shard(groups.where("shard is not null"), "bytes", n_shards)]
+        has_room = lambda shard: _lookup(shard, room) >= F.col("bytes")
+        others = F.filter(F.sequence(F.lit(0), F.lit(n_shards - 1)), has_room)
+        drawn = F.get(others, F.pmod(F.xxhash64(*GROUP, F.lit(number)), F.greatest(F.size(others), F.lit(1))).cast("int"))
+        wish = F.coalesce(F.get(F.filter("labels", has_room), F.lit(0)), drawn)
+        movers = _ahead(groups.where("shard is null").withColumn("wish", wish).where("wish is not null"), count)
+        admitted = movers.where(F.col("ahead") + F.col("bytes") <= _lookup(F.col("wish"), room)).select(*GROUP, "wish")
+        groups = reliable_checkpoint(groups.join(admitted, GROUP, "left").withColumn("shard", F.coalesce("shard", "wish")).drop("wish"))
+        before, waiting = waiting, groups.where("shard is null").count()
+        if waiting == before:
+            if quota > capacity:
+                break
+            quota += capacity // EVEN_TO
+    return groups
 
 
 def _fill(loads: list[int], amount: int) -> list[float]:
@@ -113,63 +144,32 @@ def even_out(free: DataFrame, loads: list[int], n_shards: int) -> Column:
     return shard
 
 
-def deal_whole(pieces: DataFrame, capacity: int, n_shards: int, rows: int) -> DataFrame:
-    """The pieces that have a place, after texts still apart were dealt out whole.
-
-    A text that fits on one shard but lies on several, or beyond the capacity
-    of its own, goes as one unit to the shards that are lowest. Pieces without
-    a place are those of texts that exceed the room there, or any shard.
-    """
-    of_text = Window.partitionBy(*TEXT)
-    order = [*TEXT, "start"]
-    placed = running_total(pieces, ["shard"], F.col("bytes"), order, rows, "ahead")
-    fits = F.col("ahead") + F.col("bytes") <= capacity
-    apart = (F.min("shard").over(of_text) != F.max("shard").over(of_text)) | ~F.min("fits").over(of_text)
-    placed = reliable_checkpoint(placed.withColumn("fits", fits).withColumn(
-        "loose", (F.sum("bytes").over(of_text) <= capacity) & apart).select(*order, "bytes", "shard", "fits", "loose"))
-    settled = placed.where("fits and not loose").select(*order, "bytes", "shard")
-    loose = placed.where("loose").select(*order, "bytes")
-    if loose.isEmpty():
-        return settled
-    units = (loose.withColumnRenamed("size", "text_size").groupBy("text_hash", "text_crc32", "text_size")
-             .agg(F.sum("bytes").alias("size")).withColumn("class", _size_class("size")))
-    unit = ["text_hash", "text_crc32", "text_size"]
-    units = _in_classes(reliable_checkpoint(units), unit, rows)
-    loads = _per_shard(settled, "bytes", n_shards)
-    dealt = reliable_checkpoint(units.select(*unit, F.col("size").alias("bytes"), even_out(units, loads, n_shards).alias("shard")))
-    room = [capacity + capacity // EVEN_TO - load for load in loads]
-    dealt = (running_total(dealt, ["shard"], F.col("bytes"), unit, rows, "ahead")
-             .where(F.col("ahead") + F.col("bytes") <= _lookup(F.col("shard"), room))
-             .select("text_hash", "text_crc32", F.col("text_size").alias("size"), "shard"))
-    return reliable_checkpoint(settled.union(loose.join(dealt, TEXT).select(*order, "bytes", "shard")))
-
-
-def assign_shards(docs: DataFrame, n_shards: int = 40, rounds: int = 4, seed: int = 42) -> DataFrame:
+def assign_shards(docs: DataFrame, n_shards: int = 40, rounds: int = 12, seed: int = 42) -> DataFrame:
     """Assign every row of ``docs`` to one of ``n_shards`` shards of near-equal size.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A row's
     size is the UTF-8 length of its text plus a fixed overhead; null counts as
     an empty text. Returns one row per row: ``doc_id``, ``size``,
     ``text_crc32``, ``shard`` and ``slot``, which numbers the rows of a shard
-    from 0 without gaps. Equal texts share a shard unless they exceed its room.
+    from 0 without gaps. Equal texts share a shard if one has room for them all
+    within ``rounds`` rounds of propagation. Rows that repeat an id, and rows
+    with a null id, are rows like any other.
     """
     text = F.coalesce("text", F.lit(""))
     rows = reliable_checkpoint(docs.select(
         "doc_id", (F.octet_length(text) + ROW_OVERHEAD).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64(text).alias("text_hash"), F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(n_shards)).cast("int").alias("start")))
+        F.xxhash64(text).alias("text_hash"), F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(n_shards * GRAINS)).cast("int").alias("grain")))
     total = rows.agg(F.count("*").alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes")).first()
     capacity = -(-total["bytes"] // n_shards)
 
-    per_text = rows.groupBy(*TEXT, "start").agg(F.count("*").alias("n"), F.sum("size").alias("bytes"))
-    linked = (per_text.withColumn("copies", F.sum("n").over(Window.partitionBy(*TEXT))).where("copies > 1")
-              .select(*TEXT, "start", "bytes", F.col("start").alias("shard")))
-    pieces = propagate(reliable_checkpoint(linked), capacity, n_shards, rounds)
-    placed = deal_whole(reliable_checkpoint(pieces), capacity, n_shards, total["rows"])
+    pieces = reliable_checkpoint(linked_pieces(rows, capacity))
+    groups = propagate(reliable_checkpoint(linked_groups(pieces, n_shards)), capacity, n_shards, rounds).where("shard is not null")
+    placed = reliable_checkpoint(pieces.join(groups.select(*GROUP, "shard"), GROUP).select(*TEXT, "grain", "bytes", "shard"))
 
     dealt = reliable_checkpoint(
-        rows.join(broadcast_if_small(placed.drop("bytes")), [*TEXT, "start"], "left")
+        rows.join(broadcast_if_small(placed.drop("bytes")), [*TEXT, "grain"], "left")
         .withColumn("class", _size_class("size")))
-    free = _in_classes(dealt.where("shard is null").drop("shard"), ["text_hash", "doc_id"], total["rows"])
+    free = _in_classes(dealt.where("shard is null").drop("shard"), ["doc_id", "text_hash"], total["rows"])
     columns = ["doc_id", "size", "text_crc32", "text_hash", "shard"]
     evened = free.withColumn("shard", even_out(free, _per_shard(placed, "bytes", n_shards), n_shards)).select(*columns)
     everywhere = reliable_checkpoint(dealt.where("shard is not null").select(*columns).union(evened))

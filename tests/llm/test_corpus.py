@@ -71,6 +71,19 @@ def test_many_small_groups_stay_whole(spark, groups, copies, single):
     assert split.count() == 0
     loads = [r["load"] for r in dealt.groupBy("shard").agg(F.sum("size").alias("load")).collect()]
     assert len(loads) == 40 and max(loads) < 1.05 * min(loads)
+    apart = assign_shards(docs, n_shards=40, rounds=0).join(rows, "doc_id").groupBy("text_id").agg(F.count_distinct("shard").alias("shards"))
+    assert apart.where("shards > 1").count() > groups / 2
+
+
+def test_a_text_larger_than_a_shard_ends_on_few_shards(spark):
+    rows = spark.range(6_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, F.lit("copied " * 20)).otherwise(
+        F.concat(F.lit("single " * 19), F.lpad(F.col("id").cast("string"), 7, "0"))).alias("text"))
+    dealt = assign_shards(rows, n_shards=40).join(rows, "doc_id")
+    loads = [r["load"] for r in dealt.groupBy("shard").agg(F.sum("size").alias("load")).collect()]
+    assert len(loads) == 40 and max(loads) < 1.02 * min(loads)
+    # A third of all bytes needs 14 shards; what the last group leaves is dealt out singly.
+    main = dealt.where(F.col("doc_id") % 3 == 0).groupBy("shard").count().where("count > 100")
+    assert 12 <= main.count() <= 17
 
 
 def test_one_text_in_all_rows_still_fills_all_shards(documents):
