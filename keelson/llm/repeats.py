@@ -15,18 +15,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.distributed import stored
+from keelson.llm.distributed import broadcast_if_small, running_total, stored
 from keelson.llm.hash_filter import build_filter, may_contain
 from keelson.llm.text_blocks import SpanHasher, mix, text_blocks
+from keelson.session import reliable_checkpoint
 
 TRIGGER_BYTES = 36
 #: Numbers of suffixes in the pieces that differing phrases are cut into, one step after the other.
 PIECE_SUFFIXES = (8, 1)
 
-PHRASE_SCHEMA = "trigger long, phrase long, doc_id long, start int, suffixes int, lead int"
+#: A start is counted from here on for the second text of an id, from twice that for the third.
+NEXT_TEXT = 1 << 32
+
+PHRASE_SCHEMA = "trigger long, phrase long, doc_id long, start long, suffixes int, lead int"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``nth``, which numbers the different texts of one id from 0 in the order of their hashes."""
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    hashed = docs.withColumn("hash", F.xxhash64("text"))
+    several = hashed.groupBy("doc_id").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least <> most")
+    texts = reliable_checkpoint(hashed.select("doc_id", "hash").join(
+        broadcast_if_small(reliable_checkpoint(several.select("doc_id"))), "doc_id", "left_semi").distinct())
+    later = running_total(texts, ["doc_id"], F.lit(1), ["hash"], texts.count(), "nth").where("nth > 0")
+    return (hashed.join(broadcast_if_small(reliable_checkpoint(later)), ["doc_id", "hash"], "left")
+            .select("doc_id", "text", F.coalesce("nth", F.lit(0)).cast("long").alias("nth")))
 
 
 def _phrases(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -60,7 +76,7 @@ def _phrases(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
 
 
 def _phrase_table(docs: DataFrame, length: int) -> DataFrame:
-    """All phrases of ``docs``.
+    """All phrases of ``docs``, which are numbered.
 
     ``trigger`` and ``phrase`` are hashes. The phrase holds ``suffixes``
     suffixes from byte ``start`` of the text on, and ``lead`` bytes before its
@@ -70,13 +86,15 @@ def _phrase_table(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for first, data, bounds in text_blocks(batch["text"]):
                 text, start, suffixes, lead, trigger, content = _phrases(data, bounds, length)
+                start = start + batch["nth"].to_numpy()[first + text] * NEXT_TEXT
                 yield _phrase_batch(trigger, content, batch["doc_id"].take(pa.array(first + text)), start, suffixes, lead)
     return docs.mapInArrow(cut, PHRASE_SCHEMA)
 
 
-def _phrase_batch(trigger: np.ndarray, phrase: np.ndarray, doc_id: pa.Array, *places: np.ndarray) -> pa.RecordBatch:
+def _phrase_batch(trigger: np.ndarray, phrase: np.ndarray, doc_id: pa.Array, start: np.ndarray, *sizes: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), doc_id, *(pa.array(p.astype(np.int32)) for p in places)],
+        [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), doc_id, pa.array(start.astype(np.int64)),
+         *(pa.array(s.astype(np.int32)) for s in sizes)],
         names=["trigger", "phrase", "doc_id", "start", "suffixes", "lead"])
 
 
@@ -93,6 +111,8 @@ def _pieces(docs: DataFrame, phrases: DataFrame, length: int, width: int) -> Dat
             lists = batch["phrases"]
             owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
             trigger, start, suffixes, lead = (np.asarray(part) for part in lists.flatten().flatten())
+            base = start // NEXT_TEXT * NEXT_TEXT
+            start = start - base
             for first, data, bounds in text_blocks(batch["text"]):
                 own = np.flatnonzero((owner >= first) & (owner < first + len(bounds) - 1))
                 least = lead[own] - suffixes[own] + 1
@@ -108,11 +128,15 @@ def _pieces(docs: DataFrame, phrases: DataFrame, length: int, width: int) -> Dat
                 hasher = SpanHasher(data)
                 yield _phrase_batch(mix(hasher(shared, shared + length - width + 1) ^ trigger[each].view(np.uint64)),
                                     mix(hasher(begin, begin + size - 1 + length) + size.astype(np.uint64)),
-                                    batch["doc_id"].take(pa.array(owner[each])), at, size, far)
-    wanted = phrases.groupBy("doc_id").agg(F.collect_list(F.struct("trigger", "start", "suffixes", "lead")).alias("phrases"))
+                                    batch["doc_id"].take(pa.array(owner[each])), base[each] + at, size, far)
+    wanted = phrases.groupBy("doc_id", _nth()).agg(F.collect_list(F.struct("trigger", "start", "suffixes", "lead")).alias("phrases"))
     return _with_texts(docs, wanted).select("doc_id", "text", "phrases").mapInArrow(cut, PHRASE_SCHEMA)
 
 
+def _nth() -> Column:
+    return F.shiftright("start", 32).alias("nth")
+
+
 def _with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Join ``wanted`` to the texts of its documents. Others are mostly filtered out before the shuffle."""
     wanted = stored(wanted)
@@ -123,7 +147,7 @@ def _with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         flags = np.zeros(len(hashes), dtype=bool)
         flags[may_contain(bitmap, hashes.to_numpy().view(np.uint64))] = True
         return pa.array(flags)
-    return docs.where(may_be_wanted(F.xxhash64("doc_id"))).join(wanted, "doc_id")
+    return docs.where(may_be_wanted(F.xxhash64("doc_id"))).join(wanted, ["doc_id", "nth"])
 
 
 def _later(phrases: DataFrame) -> DataFrame:
@@ -142,14 +166,13 @@ def _differing(phrases: DataFrame) -> DataFrame:
     return dictionary.join(shared, "trigger")
 
 
-def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
+def _repeated_passages(docs: DataFrame, length: int) -> DataFrame:
     """Where strings of ``length`` bytes start that also start earlier in the corpus.
 
-    Returns ``doc_id``, ``start`` and ``suffixes``: that many strings from
-    ``start`` on are repeats. Earlier means a smaller ``doc_id``, or an earlier
-    byte of the same text. Strings never reach over the end of a text.
+    ``docs`` is numbered. Returns ``doc_id``, ``start`` (raised by ``NEXT_TEXT``
+    for each text of the same id before it) and ``suffixes``: that many strings
+    from ``start`` on are repeats. Strings never reach over the end of a text.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
     phrases = _phrase_table(docs, length)
     common = stored(phrases.groupBy("trigger").count().where("count > 1").select("trigger"))
     phrases = stored(phrases.join(common, "trigger"))
@@ -178,8 +201,10 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     ``n_bytes`` of the UTF-8 text, ``n_removed``, ``n_spans`` (maximal removed
     runs), ``kept_sha256`` and ``kept``, the remaining bytes, which is null
     where nothing was removed. Null counts as an empty text. Repeats are judged
-    on the texts as they came. Rows that repeat an id and text do not repeat
-    each other. Rows with a null id stay whole.
+    on the texts as they came. Earlier means a smaller ``doc_id``, or an earlier
+    byte of the same text. Rows that repeat an id and text do not repeat each
+    other; different texts under one id follow each other in the order of their
+    hashes. Rows with a null id stay whole and count as earlier than none.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,14 +216,15 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 rows.append((len(text) - len(rest), len(runs), hashlib.sha256(rest).hexdigest(), rest))
             removed, runs, digests, rests = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(digests, pa.string()),
-                 pa.array(rests, pa.binary())], names=["id", "removed", "runs", "digest", "kept"])
-
-    wanted = repeated_passages(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "suffixes")).alias("spans"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    changed = (_with_texts(texts, wanted).select("doc_id", "text", "spans").mapInArrow(
-        cut, "id long, removed long, runs long, digest string, kept binary").dropDuplicates(["id"]))
-    whole = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("sha"))
-    return whole.join(changed, F.col("doc_id") == F.col("id"), "left").select(
+                [batch["doc_id"], batch["nth"], pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(digests, pa.string()),
+                 pa.array(rests, pa.binary())], names=["doc_id", "nth", "removed", "runs", "digest", "kept"])
+
+    texts = _numbered(docs)
+    at = F.struct(F.col("start").bitwiseAND(NEXT_TEXT - 1).alias("start"), "suffixes")
+    wanted = _repeated_passages(texts.where("doc_id is not null"), length).groupBy("doc_id", _nth()).agg(F.collect_list(at).alias("spans"))
+    changed = (_with_texts(texts, wanted).select("doc_id", "nth", "text", "spans").mapInArrow(
+        cut, "doc_id long, nth long, removed long, runs long, digest string, kept binary").dropDuplicates(["doc_id", "nth"]))
+    whole = texts.select("doc_id", "nth", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("sha"))
+    return whole.join(changed, ["doc_id", "nth"], "left").select(
         "doc_id", "n_bytes", F.coalesce("removed", F.lit(0)).alias("n_removed"), F.coalesce("runs", F.lit(0)).alias("n_spans"),
         F.coalesce("digest", "sha").alias("kept_sha256"), "kept")

@@ -32,9 +32,8 @@ def test_near_duplicates_match_all_pairs(documents):
     assert len({r["component_id"] for r in rows}) < len(rows)
 
 
-def test_repeats_match_every_window(documents):
-    shared = prose(1, 40)
-    texts = [prose(2) + shared, shared + prose(3), prose(4) + shared[50:] + "é" * 200, None, "ab" * 300, shared, ""]
+def without_repeats(texts):
+    """Per text: bytes, removed bytes, removed runs and the digest of the rest, by a test of every window."""
     seen, wanted = set(), []
     for text in texts:
         data = (text or "").encode()
@@ -44,9 +43,28 @@ def test_repeats_match_every_window(documents):
                 gone[at:at + 100] = b"\1" * 100
             seen.add(data[at:at + 100])
         kept = bytes(x for x, g in zip(data, gone) if not g)
-        wanted.append((len(data), sum(gone), hashlib.sha256(kept).hexdigest()))
-    rows = remove_repeats(documents(texts)).orderBy("doc_id").collect()
-    assert [(r["n_bytes"], r["n_removed"], r["kept_sha256"]) for r in rows] == wanted
+        runs = sum(b > a for a, b in zip(b"\0" + gone, gone))
+        wanted.append((len(data), sum(gone), runs, hashlib.sha256(kept).hexdigest()))
+    return wanted
+
+
+def removal(rows):
+    return [(r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in rows]
+
+
+def test_repeats_match_every_window(documents):
+    shared = prose(1, 40)
+    texts = [prose(2) + shared, shared + prose(3), prose(4) + shared[50:] + "é" * 200, None, "ab" * 300, shared, ""]
+    assert removal(remove_repeats(documents(texts)).orderBy("doc_id").collect()) == without_repeats(texts)
+
+
+def test_repeats_of_different_texts_under_one_id(spark):
+    shared = prose(11, 60)
+    rows = [(1, shared + prose(12)), (2, prose(13)), (2, prose(14) + shared), (2, prose(14) + shared), (3, prose(13)), (None, shared)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    wanted = without_repeats([rows[0][1], rows[1][1], rows[2][1], rows[4][1]])
+    whole = without_repeats([shared])
+    assert sorted(removal(found)) == sorted([*wanted[:3], wanted[2], wanted[3], *whole])
 
 
 def test_exact_duplicates_ignore_white_space(documents):
