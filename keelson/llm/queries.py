@@ -75,8 +75,10 @@ def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Addresses, card and phone numbers of every document, and the words that disclose them."""
     found = personal_data.personal_data(_table(spark, root, "documents"))
-    counts = [F.size(F.filter("entities", lambda e, k=k: e["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(personal_data.KINDS[:4])]
+
+    def count(kind: int):
+        return F.size(F.filter("entities", lambda e: e["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(personal_data.spans_text(F.col("entities")).cast("binary"), 256).alias("base_sha256"),
                         personal_data.spans_text(F.col("spans")).alias("spans"))
 
