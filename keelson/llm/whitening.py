@@ -136,21 +136,30 @@ def spectrum_intervals(matrix: np.ndarray, wanted: int) -> list[tuple[float, flo
 
 
 def eigenpairs_inside(matrix: np.ndarray, low: float, high: float, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` eigenvalues between ``low`` and ``high`` and their eigenvectors as columns."""
+    """The ``count`` eigenvalues between ``low`` and ``high`` and their eigenvectors as columns.
+
+    The filter also lets eigenvalues just outside the interval through. The
+    subspace has room for all of these, however many there are, so that each
+    round leaves less than a hundredth of the others.
+    """
+    centre, radius = (low + high) / 2, (high - low) / 2
     turns = np.exp(1j * np.pi * (np.arange(POINTS) + 0.5) / POINTS)
-    shifts = (low + high) / 2 + (high - low) / 2 * turns
-    space = np.random.default_rng(7).normal(size=(len(matrix), min(len(matrix), 2 * count + PER_INTERVAL)))
-    whole, error, slack = np.eye(len(matrix)), np.inf, 1e-12 * np.abs(matrix).max()
+    near = eigenvalues_above(matrix, low - radius / 2) - eigenvalues_above(matrix, high + radius / 2)
+    space = np.random.default_rng(7).normal(size=(len(matrix), min(len(matrix), near + PER_INTERVAL)))
+    whole, error, slack = np.eye(len(matrix)), np.inf, 1e-12 * np.abs(matrix).sum(axis=1).max()
     for _ in range(ROUNDS):
-        filtered = sum((turn * np.linalg.solve(shift * whole - matrix, space)).real for turn, shift in zip(turns, shifts))
+        filtered = sum((turn * np.linalg.solve((centre + radius * turn) * whole - matrix, space)).real for turn in turns)
         basis = np.linalg.qr(filtered)[0]
         values, within = np.linalg.eigh(basis.T @ matrix @ basis)
         space = basis @ within
-        inside = (values > low - slack) & (values <= high + slack)
-        before, error = error, np.abs(matrix @ space[:, inside] - space[:, inside] * values[inside]).max(initial=0)
-        if inside.sum() == count and error <= slack and error >= before / 2:
+        misfit = np.abs(matrix @ space - space * values).max(axis=0)
+        found = np.flatnonzero((misfit <= slack) & (np.abs(values - centre) <= radius + slack))
+        # An eigenvalue on the edge may come out on either side of it, so the number decides.
+        inside = np.sort(found[np.argsort(np.abs(values[found] - centre))[:count]])
+        before, error = error, misfit[inside].max(initial=0) if len(inside) == count else np.inf
+        if before / 2 <= error < np.inf:
             return values[inside], space[:, inside]
-    raise ArithmeticError(f"{inside.sum()} of {count} eigenvalues found between {low} and {high}")
+    raise ArithmeticError(f"the {count} eigenvalues between {low} and {high} were not found")
 
 
 def principal_components(spark: SparkSession, covariance: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:

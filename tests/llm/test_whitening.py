@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from keelson.llm.queries import whitened_embeddings
-from keelson.llm.whitening import eigenvalues_above, principal_components, spectrum_intervals
+from keelson.llm.whitening import eigenpairs_inside, eigenvalues_above, principal_components, spectrum_intervals
 
 
 def symmetric(values, seed=3):
@@ -28,6 +28,16 @@ def test_components_match_a_full_decomposition(spark, values):
     assert sum(count for _, _, count in spectrum_intervals(matrix, 25)) >= len(wanted)
 
 
+@pytest.mark.parametrize("low, high, count", [(68.07, 164.36, 3), (67.9, 164.36, 5), (68.1, 120.0, 2), (68.0, 150.0, 4)])
+def test_many_eigenvalues_just_outside_an_interval(low, high, count):
+    values = np.array([150.0, 106.0, 68.1, 68.0, 67.95, *np.linspace(67.8, 60, 59)])
+    matrix = symmetric(values)
+    wanted = {3: values[:3], 5: values[:5], 2: values[1:3], 4: values[:4]}[count]
+    found, directions = eigenpairs_inside(matrix, low, high, count)
+    assert np.allclose(np.sort(found)[::-1], wanted, rtol=1e-12)
+    assert np.allclose(matrix @ directions, directions * found, atol=1e-10)
+
+
 def test_whitened_rows_match_numpy(spark, tmp_path):
     draw = np.random.default_rng(1)
     vectors = (draw.normal(size=(300, 40)) * np.linspace(1, 3, 40)).astype(np.float32)
