@@ -117,17 +117,16 @@ def events_before_signup(users: DataFrame, events: DataFrame, hot: list | None =
 
     This is a row-level join on ``user_id``, where one user can hold a large
     share of the events, so hot users are joined through a bounded broadcast.
-    Hot users are found on the raw event scan, so the de-duplicating shuffle
-    runs once.
+    Copies of an event are all dated alike, so only the events that fail are
+    reduced to one row each, and no task has to hold the others.
     """
     signup = users.groupBy("user_id").agg(F.min("signup_date").alias("signup_date"))
-    distinct_events = (stg_events(events).select("event_id", "user_id", "event_date")
-                       .dropDuplicates(["event_id"]))
+    dated = stg_events(events).select("event_id", "user_id", "event_date")
     if hot is None:
-        hot = hot_keys(events.select(F.col("user_id").cast("bigint").alias("user_id")), "user_id")
-    joined = split_skew_join(distinct_events, signup, "user_id", "left", hot=hot)
+        hot = hot_keys(dated, "user_id")
+    joined = split_skew_join(dated, signup, "user_id", "left", hot=hot)
     return (joined.where(F.col("signup_date").isNull() | (F.col("event_date") < F.col("signup_date")))
-            .select("event_id", "user_id", "event_date", "signup_date"))
+            .select("event_id", "user_id", "event_date", "signup_date").dropDuplicates(["event_id"]))
 
 
 def _expected_frame(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType) -> DataFrame:

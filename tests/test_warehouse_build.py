@@ -102,5 +102,8 @@ def test_events_before_signup_with_and_without_hot_keys(spark, hot):
     events = spark.createDataFrame([(1, 1, "click", T, "s"), (1, 1, "click", T, "s"), (2, 1, "click",
                                    dt.datetime(2026, 3, 5, 0, 0), "s"), (3, 9, "click", T, "s"),
                                    (4, None, "click", T, "s")], RAW_SCHEMAS["web_events"])
-    got = sorted(r.event_id for r in datatests.events_before_signup(users, events, hot=hot).collect())
+    found = datatests.events_before_signup(users, events, hot=hot)
+    got = sorted(r.event_id for r in found.collect())
     assert got == [1, 3, 4]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [event_id") < plan.index("Join"), "only failing events are reduced to distinct ones"
