@@ -1,6 +1,7 @@
 """Alerts on finished windows do not depend on how the stream is cut."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from keelson.jobs import stream
 from keelson.operators.alerts import Rule
@@ -37,3 +38,16 @@ def test_late_purchases_before_the_end_of_a_window_count(spark, out_dir, slices)
     assert [(r["ts"], r["value"]) for r in alerts.alerts().collect()] == [(T0 + 120.0, 0.0)]
     assert alerts.late_events() == 1
     assert [r["reason"] for r in alerts.rejected().collect()] == ["not_json"]
+
+
+def test_each_message_is_decoded_once(spark, out_dir):
+    decoded = spark.sparkContext.accumulator(0)
+
+    def counted(payload):
+        decoded.add(1)
+        return payload
+    rows = [message(k, T0 + 60 * k, "page_view", T0 + 60 * k) for k in range(40)] + [message(40, None, "page_view", T0 + 2500, payload="broken")]
+    messages = spark.createDataFrame(rows, SCHEMA).withColumn("payload", F.udf(counted, "string")("payload"))
+    alerts = FinalWindowAlerts(spark, f"{out_dir}/alerts", [Rule("conversion_rate", "lt", 0.5)])
+    alerts._on_batch(messages, 0)
+    assert decoded.value == 41 and alerts.rejected().count() == 1 and alerts.alerts().count() == 9
